@@ -1,0 +1,26 @@
+"""Dashboard jobs against their reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pathlib
+
+import pytest
+
+from courtside.plans import dashboard
+from tests.oracle import assert_same
+
+OPS = pathlib.Path(__file__).resolve().parents[1] / "courtside" / "operators"
+
+
+def _sql(name: str) -> str:
+    return (OPS / f"{name}.sql").read_text()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["player_game_log", "season_averages"],
+)
+def test_matches_reference_sql(spark, sf01, name):
+    df = getattr(dashboard, name)(spark, sf01)
+    n = assert_same(df, _sql(name), sf01)
+    assert n > 0
