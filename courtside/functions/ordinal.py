@@ -37,22 +37,19 @@ def sequential_index(
         .drop("_seq_id")
         .checkpoint(eager=True)
     )
-    counts = numbered.groupBy("_seq_part", *group).agg(
-        F.min("_seq_pos").alias("_seq_first"), F.count(F.lit(1)).alias("_seq_n")
-    )
-    before = Window.partitionBy(*group).orderBy("_seq_part").rowsBetween(
+    counts = numbered.groupBy(
+        F.col("_seq_part").alias("_o_part"), *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(group)]
+    ).agg(F.min("_seq_pos").alias("_seq_first"), F.count(F.lit(1)).alias("_seq_n"))
+    before = Window.partitionBy(*[f"_o_{i}" for i in range(len(group))]).orderBy("_o_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_seq_before", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)))
     if not group:
         # At most one row per partition: a size bound known before the join runs.
         offsets = F.broadcast(offsets)
-    join_keys = [numbered["_seq_part"].eqNullSafe(offsets["_seq_part"])] + [
-        numbered[g].eqNullSafe(offsets[g]) for g in group
-    ]
-    joined = numbered.join(offsets, join_keys, "inner")
-    ordinal = (
-        offsets["_seq_before"] + numbered["_seq_pos"] - offsets["_seq_first"] + F.lit(1)
-    ).cast("int")
-    cols = [numbered[c] for c in df.columns]
-    return joined.select(*cols, ordinal.alias(name))
+    cond = F.col("_seq_part") == F.col("_o_part")
+    for i, g in enumerate(group):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{i}"))
+    joined = numbered.join(offsets, cond, "inner")
+    ordinal = (F.col("_seq_before") + F.col("_seq_pos") - F.col("_seq_first") + F.lit(1)).cast("int")
+    return joined.select(*df.columns, ordinal.alias(name))
