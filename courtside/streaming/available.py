@@ -53,12 +53,14 @@ def listed_dates(games: DataFrame, league: str = MAIN_LEAGUE) -> DataFrame:
     return ids.join(dated, "game_id", "left")
 
 
-def decode_landed(batch: DataFrame, listed: DataFrame, loaded_at) -> tuple[DataFrame, DataFrame]:
+def decode_landed(
+    batch: DataFrame, listed: DataFrame, loaded_at, unique: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of one set of landed payload rows.
 
-    rows: the conformed game-log rows of listed games, one per key (a key repeated inside
-    the payloads keeps one row). rejects: unlisted games and games whose newest landing is
-    NULL or not one JSON object, with the game's earliest landing time.
+    rows: the conformed game-log rows of listed games; with `unique`, one per key (a key
+    repeated inside the payloads keeps one row). rejects: unlisted games and games whose
+    newest landing is NULL or not one JSON object, with the game's earliest landing time.
     """
     newest = dec.decode(dec.newest_landings(batch))
     listed_ids = listed.select("game_id").distinct()
@@ -69,7 +71,9 @@ def decode_landed(batch: DataFrame, listed: DataFrame, loaded_at) -> tuple[DataF
     corrupt = known.filter(~F.col("parsed")).select("game_id", F.lit("corrupt").alias("reason"), "first_landed_at")
     lines = dec.valid_game_rows(dec.valid_player_rows(dec.flatten_box_scores(known)))
     dated = dec.attach_game_date(lines, listed.select("game_id", "game_date"))
-    rows = dec.to_game_logs(dated, loaded_at).dropDuplicates(list(GAME_LOG_KEY))
+    rows = dec.to_game_logs(dated, loaded_at)
+    if unique:
+        rows = rows.dropDuplicates(list(GAME_LOG_KEY))
     return rows, unlisted.unionByName(corrupt)
 
 
