@@ -116,7 +116,7 @@ def conform_game_logs(spark: SparkSession, folder: str, *, as_of=RUN_AS_OF) -> D
 def key_conflicts(spark: SparkSession, folder: str, *, league: str = MAIN_LEAGUE, loaded_at=RUN_LOADED_AT) -> DataFrame:
     """Keys of every decodable landed row (as the stream load decodes them, before skipping
     stored keys) that repeat in the batch or are already stored."""
-    listed = listed_dates(_games(spark, folder), league)
+    listed = listed_dates(_games(spark, folder), league, one_date=False)
     rows, _ = decode_landed(_payloads(spark, folder), listed, loaded_at, unique=False)
     return key_conflicts_op(rows, _logs(spark, folder))
 

@@ -44,11 +44,19 @@ class StreamLoadResult:
     batches: int
 
 
-def listed_dates(games: DataFrame, league: str = MAIN_LEAGUE) -> DataFrame:
-    """Per listed game: its distinct parsed dates (a game with no parseable date is kept
-    with a NULL date), plus the flag that the game is listed at all."""
+def listed_dates(games: DataFrame, league: str = MAIN_LEAGUE, one_date: bool = True) -> DataFrame:
+    """Every listed game id of the league with its parsed listing date (NULL if none parses).
+
+    With `one_date`, a game id listed with several dates (e.g. re-used across seasons) takes
+    the latest, so each game has one date and stored keys stay unique; without it, each
+    distinct date gives its own row.
+    """
     listing = lst.season_listing(games, league, None)
-    dated = listing.filter(F.col("game_date").isNotNull()).select("game_id", "game_date").distinct()
+    dated = listing.filter(F.col("game_date").isNotNull())
+    if one_date:
+        dated = dated.groupBy("game_id").agg(F.max("game_date").alias("game_date"))
+    else:
+        dated = dated.select("game_id", "game_date").distinct()
     ids = listing.select("game_id").distinct()
     return ids.join(dated, "game_id", "left")
 
@@ -73,10 +81,19 @@ def decode_landed(
     dated = dec.attach_game_date(lines, listed.select("game_id", "game_date"))
     rows = dec.to_game_logs(dated, loaded_at)
     if unique:
-        rows = rows.dropDuplicates(list(GAME_LOG_KEY))
+        rows = one_row_per_key(rows)
     return rows, unlisted.unionByName(corrupt)
 
 
+def one_row_per_key(rows: DataFrame) -> DataFrame:
+    """Keep one row per (game_id, person_id).
+
+    Rows repeat a key when a payload repeats a line; such repeats are copies, so any one
+    may stay. (A game id listed with two dates is resolved earlier, in listed_dates.)
+    """
+    return rows.dropDuplicates(list(GAME_LOG_KEY))
+
+
 def _apply_batch(
     table: SnapshotTable, rejects: SnapshotTable, listed: DataFrame, loaded_at, note_prefix: str
 ):
