@@ -125,8 +125,8 @@ def load_available(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> StreamLoadResult:
-    """Load every payload file landed in `landing_dir` (matching `file_glob`) not yet
-    processed, then stop.
+    """Load every payload file landed in `landing_dir` or its sub-folders (file names matching
+    `file_glob`) not yet processed, then stop.
 
     `checkpoint` must be on shared storage and be reused across runs: it is what makes a
     second run over the same input add nothing.
@@ -136,7 +136,11 @@ def load_available(
     before_rows = set(table.version()[1])
     before_rejects = set(rejects.version()[1])
     listed = listed_dates(games, league)
-    reader = spark.readStream.schema(PAYLOAD_ROW_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = (
+        spark.readStream.schema(PAYLOAD_ROW_SCHEMA)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(landing_dir)
