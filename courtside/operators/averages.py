@@ -45,13 +45,13 @@ def last_n_averages(logs: DataFrame, since=DEFAULT_SINCE, n: int = LAST_N) -> Da
 
 def opponent_averages(logs: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Games played and means per player and opponent; rows without minutes count as games."""
-    log = player_game_log(logs, since).filter(F.col("opponent_tricode").isNotNull())
+    log = player_game_log(logs, since, rank=False).filter(F.col("opponent_tricode").isNotNull())
     return grouped_means(log, ["person_id", "opponent_tricode"], games="games_played")
 
 
 def opponents_faced(logs: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Each player's distinct opponents, numbered in ascending binary order."""
-    log = player_game_log(logs, since)
+    log = player_game_log(logs, since, rank=False)
     distinct = log.filter(F.col("opponent_tricode").isNotNull()).select("person_id", "opponent_tricode").distinct()
     w = Window.partitionBy("person_id").orderBy("opponent_tricode")
     return distinct.withColumn("opponent_order", F.row_number().over(w).cast("int"))

@@ -88,11 +88,13 @@ def player_game_log(
     logs: DataFrame,
     since: _dt.date | str | None = DEFAULT_SINCE,
     person_id: int | None = None,
+    rank: bool = True,
 ) -> DataFrame:
     """Game log of every player (or one) since `since`: opponent, decimal minutes and rank.
 
     The date predicate is on a key the opponent rule groups by, so it is applied to both
-    the rows and the lookup and reaches the scan; the player filter is not.
+    the rows and the lookup and reaches the scan; the player filter is not. Views that do not
+    need the newest-first rank pass rank=False and skip its join.
     """
     dated = games_since(logs, since)
     rows = dated
@@ -115,6 +117,8 @@ def player_game_log(
         *GAME_LOG_STATS,
         minutes_played("minutes").alias("minutes_pg"),
     )
+    if not rank:
+        return log
     return with_game_rank(log).select(*GAME_LOG_VIEW_COLUMNS)
 
 

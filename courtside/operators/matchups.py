@@ -22,18 +22,25 @@ from courtside.functions.columns import is_home
 def side_tricodes(logs: DataFrame) -> DataFrame:
     """(game_date, home_team_id, away_team_id) → home_team_tricode, away_team_tricode.
 
-    Key columns come out renamed (_k_date, _k_home, _k_away) so the lookup joins back to
-    rows of the same table without ambiguity.
+    One aggregation per (date, team) gives the team's greatest tricode on the rows where it is
+    the home side and on those where it is the away side; the distinct (date, home, away)
+    combinations then look up their home team's home code and their away team's away code.
+    Key columns come out renamed (_k_date, _k_home, _k_away) so the lookup joins back to rows
+    of the same table without ambiguity.
     """
-    home = (
-        logs.filter(F.col("team_id") == F.col("home_team_id"))
-        .groupBy(F.col("game_date").alias("_h_date"), F.col("home_team_id").alias("_h_team"))
-        .agg(F.max("team_tricode").alias("home_team_tricode"))
+    per_team = (
+        logs.filter(F.col("team_id").isNotNull())
+        .groupBy(F.col("game_date").alias("_t_date"), F.col("team_id").alias("_t_team"))
+        .agg(
+            F.max(F.when(F.col("team_id") == F.col("home_team_id"), F.col("team_tricode"))).alias("_as_home"),
+            F.max(F.when(F.col("team_id") == F.col("away_team_id"), F.col("team_tricode"))).alias("_as_away"),
+        )
+    )
+    home = per_team.select(
+        F.col("_t_date").alias("_h_date"), F.col("_t_team").alias("_h_team"), F.col("_as_home").alias("home_team_tricode")
     )
-    away = (
-        logs.filter(F.col("team_id") == F.col("away_team_id"))
-        .groupBy(F.col("game_date").alias("_a_date"), F.col("away_team_id").alias("_a_team"))
-        .agg(F.max("team_tricode").alias("away_team_tricode"))
+    away = per_team.select(
+        F.col("_t_date").alias("_a_date"), F.col("_t_team").alias("_a_team"), F.col("_as_away").alias("away_team_tricode")
     )
     combos = logs.select(
         F.col("game_date").alias("_k_date"),

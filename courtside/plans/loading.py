@@ -150,14 +150,20 @@ def stage_counts(games: DataFrame, payloads: DataFrame, settings: LoadSettings,
 
 def _validated_write(
     table: SnapshotTable, batch: DataFrame, stored: DataFrame | None
-) -> tuple[str, DataFrame, DataFrame, DataFrame, bool]:
-    """Materialise the batch in its own folder and check it from the written files."""
+) -> tuple[str, DataFrame, DataFrame, DataFrame, bool, bool]:
+    """Materialise the batch in its own folder and check it from the written files.
+
+    Returns (path, written rows, key conflicts, length violations, empty, valid). Nothing
+    is visible in the table until the caller commits the folder.
+    """
     path = table.write_batch(batch)
     written = table.read_batch(path)
+    if written.isEmpty():
+        return path, written, None, None, True, False
     conflicts = key_conflicts(written, stored)
     violations = length_violations(written)
     ok = conflicts.isEmpty() and violations.isEmpty()
-    return path, written, conflicts, violations, ok
+    return path, written, conflicts, violations, False, ok
 
 
 def _empty(spark: SparkSession) -> DataFrame:
@@ -174,16 +180,16 @@ def load_full(
     """Reload the season: on success the table holds exactly this batch, earlier seasons gone.
 
     A batch with a repeated key or an over-long text is rejected and the table is unchanged;
-    no selected game or no valid row stops the run without writing.
+    no selected game or no valid row stops the run with no new version committed.
     """
     selected = selected_listing(games, settings)
     failed = failed_games(games, payloads, selected)
     if selected.isEmpty():
         return LoadResult("nothing_selected", None, None, _empty(spark), load_summary(table.read()), failed)
     batch = batch_rows(decoded_selection(selected, payloads), selected, settings.loaded_at)
-    if batch.isEmpty():
+    path, written, conflicts, violations, empty, ok = _validated_write(table, batch, None)
+    if empty:
         return LoadResult("no_valid_rows", None, None, _empty(spark), load_summary(table.read()), failed)
-    path, written, conflicts, violations, ok = _validated_write(table, batch, None)
     if not ok:
         return LoadResult(
             "rejected", None, path, _empty(spark), load_summary(table.read()), failed, conflicts, violations
@@ -217,9 +223,9 @@ def load_incremental(
     batch = batch_rows(decoded_selection(selected, payloads), selected, settings.loaded_at)
     if on_conflict == "skip":
         batch = batch.join(stored.select(*GAME_LOG_KEY), list(GAME_LOG_KEY), "left_anti")
-    if batch.isEmpty():
+    path, written, conflicts, violations, empty, ok = _validated_write(table, batch, stored)
+    if empty:
         return LoadResult("no_valid_rows", None, None, _empty(spark), load_summary(stored), failed)
-    path, written, conflicts, violations, ok = _validated_write(table, batch, stored)
     if not ok:
         return LoadResult(
             "rejected", None, path, _empty(spark), load_summary(table.read()), failed, conflicts, violations

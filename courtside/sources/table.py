@@ -53,16 +53,11 @@ class SnapshotTable:
         rows = self._snapshot_rows()
         if rows is None:
             return None, []
-        newest = rows.agg(F.max("v").alias("v")).first()
-        if newest is None or newest["v"] is None:
+        newest = rows.filter(F.col("v") == rows.agg(F.max("v")).scalar()).select("v", "member").collect()
+        if not newest:
             return None, []
-        v = int(newest["v"])
-        members = [
-            r["member"]
-            for r in rows.filter(F.col("v") == v).select("member").collect()
-            if r["member"] is not None
-        ]
-        return v, sorted(members)
+        members = [r["member"] for r in newest if r["member"] is not None]
+        return int(newest[0]["v"]), sorted(members)
 
     def exists(self) -> bool:
         return self.version()[0] is not None
