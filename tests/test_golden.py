@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from courtside.operators import averages, gamelog, report
-from courtside.plans import loading
+from courtside.plans import ingest, loading
 from tests.golden import golden_logs
 
 SINCE = dt.date(2025, 10, 21)
@@ -102,3 +102,11 @@ def test_home_and_away_rows_add_up(spark):
     season = per_view.filter("view = 'season'").select("person_id", F.col("g").alias("season"))
     split = per_view.filter("view = 'home_away'").select("person_id", F.col("g").alias("split"))
     assert season.join(split, "person_id").filter("season != split").count() == 0
+
+
+def test_approx_summary_within_five_percent(spark, sf01):
+    exact = ingest.load_summary(spark, sf01).first()
+    approx = ingest.approx_load_summary(spark, sf01).first()
+    assert approx.total_records == exact.total_records
+    for field in ("unique_games", "unique_players"):
+        assert abs(approx[field] - exact[field]) <= 0.05 * exact[field]
