@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import checkpoint_root
+
 _LOCAL_BITS = 33
 
 
@@ -27,6 +29,7 @@ def sequential_index(
     `order` must make the order total within a group (end it with a unique key), otherwise
     tied rows may be numbered either way.
     """
+    checkpoint_root(df.sparkSession)
     group = list(group or [])
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
     numbered = (

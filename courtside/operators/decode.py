@@ -117,6 +117,15 @@ def attach_game_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return rows.join(lookup, rows["game_id"] == lookup["_date_game_id"], "left").drop("_date_game_id")
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Stack landed frames by column name; a column missing from one frame becomes NULL and
+    repeated rows stay (a union-all, never a de-duplicating union)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def to_game_logs(rows: DataFrame, loaded_at: _dt.datetime | str) -> DataFrame:
     """The 38 stored columns in stored order and types; created_at is the load time."""
     cols = []

@@ -58,6 +58,11 @@ def stats_long(spark: SparkSession, folder: str, *, since=DEFAULT_SINCE) -> Data
     return report.stats_long(averages.season_averages(game_logs(spark, folder), since))
 
 
+def label_stats(spark: SparkSession, folder: str, *, since=DEFAULT_SINCE) -> DataFrame:
+    """Season averages with the 20 stat columns named by their short display labels."""
+    return report.label_stats(averages.season_averages(game_logs(spark, folder), since))
+
+
 def dashboard_averages_long(spark: SparkSession, folder: str, *, since=DEFAULT_SINCE) -> DataFrame:
     return report.dashboard_averages_long(game_logs(spark, folder), since)
 

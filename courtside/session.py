@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "courtside", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with UTC time, AQE and skew-join handling on.
+    """A session with UTC time, AQE and skew-join handling on, and no web UI.
 
     Cluster settings (master, shuffle partitions, spark.checkpoint.dir) come from the launcher;
     pass overrides as keyword arguments with dots written as underscores.
@@ -19,6 +19,7 @@ def build_session(app_name: str = "courtside", master: str | None = None, **conf
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.ui.enabled", "false")
     )
     if master:
         builder = builder.master(master)
