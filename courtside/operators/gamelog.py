@@ -62,9 +62,11 @@ def with_game_rank(rows: DataFrame, name: str = "game_rank") -> DataFrame:
     """Number each player's rows from 1, newest game_date first, ties by game_id descending.
 
     Two levels, so that a player holding a large share of all rows never lands in one task:
-    per (player, date) counts are ranked over the player's dates (a few hundred rows per
-    player whatever the row count), and rows are numbered within (player, date) on top of
-    the count of newer rows.
+    per (player, date) counts are ranked over the player's dates (bounded by the calendar,
+    whatever the row count), and rows are numbered within (player, date) on top of the count
+    of newer rows. `rows` must have non-NULL game_date (every game-log view filters them
+    out); the join back is then a plain equi-join whose partitioning by (player, date) the
+    numbering window reuses, so the rows are shuffled once.
     """
     per_day = rows.groupBy(F.col("person_id").alias("_d_person"), F.col("game_date").alias("_d_date")).agg(
         F.count(F.lit(1)).alias("_day_rows")
@@ -75,7 +77,7 @@ def with_game_rank(rows: DataFrame, name: str = "game_rank") -> DataFrame:
     per_day = per_day.withColumn("_newer_rows", F.coalesce(F.sum("_day_rows").over(newer), F.lit(0)))
     joined = rows.join(
         per_day,
-        (F.col("person_id") == F.col("_d_person")) & F.col("game_date").eqNullSafe(F.col("_d_date")),
+        (F.col("person_id") == F.col("_d_person")) & (F.col("game_date") == F.col("_d_date")),
         "inner",
     ).drop("_d_person", "_d_date", "_day_rows")
     within = Window.partitionBy("person_id", "game_date").orderBy(F.col("game_id").desc())
@@ -104,6 +106,10 @@ def player_game_log(
         "person_id", "game_id", "game_date", "team_tricode", "team_id", "home_team_id", "away_team_id",
         "minutes", *GAME_LOG_STATS,
     )
+    if rank:
+        # The rank depends on the player's own rows only, so it is taken before the
+        # opponent join and its per-day counts read just two columns of the scan.
+        rows = with_game_rank(rows)
     with_codes = with_tricodes(rows, dated)
     log = with_codes.select(
         "person_id",
@@ -116,10 +122,9 @@ def player_game_log(
         "minutes",
         *GAME_LOG_STATS,
         minutes_played("minutes").alias("minutes_pg"),
+        *(["game_rank"] if rank else []),
     )
-    if not rank:
-        return log
-    return with_game_rank(log).select(*GAME_LOG_VIEW_COLUMNS)
+    return log.select(*GAME_LOG_VIEW_COLUMNS) if rank else log
 
 
 def last_n_rows(rows: DataFrame, n: int = LAST_N, name: str = "game_rank") -> DataFrame:

@@ -7,8 +7,9 @@ value, and a NULL date groups like any other date.
 
 Instead of two window passes over the whole table (two full shuffles), the rule is computed
 on aggregates: one small lookup per (date, team) side, map-side combined, attached to the
-distinct (date, home, away) combinations, which are then joined to the rows once. AQE turns
-that join into a broadcast whenever the combinations are small.
+distinct (date, home, away) combinations, which are then joined to the rows once. The lookup
+is materialised and counted first: under a row bound it is broadcast, so the rows are not
+shuffled for this join at all; beyond it the join is a sort-merge join.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import is_home
+from courtside.functions.sizing import broadcast_if_small
 
 
 def side_tricodes(logs: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def with_tricodes(rows: DataFrame, logs: DataFrame) -> DataFrame:
     `logs` must hold every stored row of the dates in `rows` (the rule looks at other
     players' rows); `rows` may be any subset of it.
     """
-    lookup = side_tricodes(logs)
+    lookup = broadcast_if_small(side_tricodes(logs))
     cond = (
         F.col("game_date").eqNullSafe(F.col("_k_date"))
         & F.col("home_team_id").eqNullSafe(F.col("_k_home"))

@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "courtside", master: str | None = None, **conf: str) -> SparkSession:
+def build_session(app_name: str = "courtside", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with UTC time, AQE and skew-join handling on, and no web UI.
 
-    Cluster settings (master, shuffle partitions, spark.checkpoint.dir) come from the launcher;
-    pass overrides as keyword arguments with dots written as underscores.
+    Cluster settings (master, shuffle partitions, spark.checkpoint.dir) normally come from the
+    launcher; `conf` adds or overrides settings by their full names.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -23,8 +23,8 @@ def build_session(app_name: str = "courtside", master: str | None = None, **conf
     )
     if master:
         builder = builder.master(master)
-    for k, v in conf.items():
-        builder = builder.config(k.replace("_", "."), v)
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     return builder.getOrCreate()
 
 
