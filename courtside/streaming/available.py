@@ -70,7 +70,11 @@ def decode_landed(
     repeated inside the payloads keeps one row). rejects: unlisted games and games whose
     newest landing is NULL or not one JSON object, with the game's earliest landing time.
     """
-    newest = dec.decode(dec.newest_landings(batch))
+    return decode_newest(dec.decode(dec.newest_landings(batch)), listed, loaded_at, unique)
+
+
+def decode_newest(newest: DataFrame, listed: DataFrame, loaded_at, unique: bool = True) -> tuple[DataFrame, DataFrame]:
+    """decode_landed from already decoded newest landings (see `dec.decode`)."""
     listed_ids = listed.select("game_id").distinct()
     known = newest.join(listed_ids, "game_id", "left_semi")
     unlisted = newest.join(listed_ids, "game_id", "left_anti").select(
@@ -98,7 +102,15 @@ def _apply_batch(
     table: SnapshotTable, rejects: SnapshotTable, listed: DataFrame, loaded_at, note_prefix: str
 ):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = decode_landed(batch, listed, loaded_at)
+        # Rows and rejects both come from the newest landings; keep them for this batch only.
+        newest = dec.decode(dec.newest_landings(batch)).persist()
+        try:
+            _write(newest, batch_id)
+        finally:
+            newest.unpersist()
+
+    def _write(newest: DataFrame, batch_id: int) -> None:
+        rows, bad = decode_newest(newest, listed, loaded_at)
         stored = table.read()
         fresh = rows.join(stored.select(*GAME_LOG_KEY), list(GAME_LOG_KEY), "left_anti")
         path = table.write_batch(fresh)
