@@ -1,7 +1,7 @@
 """The player game log: every player's games since a date, newest first, with opponent.
 
-This is the dashboard's central view; the averages are computed from it. The reference app
-answers for one player; here every player is answered at once and a player is an optional
+This is the dashboard's central view; the averages are computed from it. The dashboard shows
+one player at a time; here every player is answered at once and a player is an optional
 filter, applied only after the opponent rule has seen the other players' rows.
 """
 
