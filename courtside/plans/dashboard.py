@@ -71,6 +71,24 @@ def player_game_log(spark: SparkSession, folder: str, *, since=DEFAULT_SINCE) ->
     return gamelog.player_game_log(game_logs(spark, folder), since)
 
 
+def game_log_columns(spark: SparkSession, folder: str, *, since=DEFAULT_SINCE) -> DataFrame:
+    """The dashboard's 25 game-log columns (date, team, opponent, ids, minutes text and the 19
+    stats) for every player since `since`, keyed by person_id and game_id."""
+    log = gamelog.player_game_log(game_logs(spark, folder), since, rank=False)
+    return log.drop("minutes_pg")
+
+
+def order_game_log(spark: SparkSession, folder: str, *, since=DEFAULT_SINCE) -> DataFrame:
+    """Every player's game log, sorted by player and newest game first (a distributed sort)."""
+    log = gamelog.player_game_log(game_logs(spark, folder), since)
+    return log.orderBy("person_id", "game_rank")
+
+
+def order_opponents(spark: SparkSession, folder: str, *, since=DEFAULT_SINCE) -> DataFrame:
+    """Each player's opponents in ascending tricode order, sorted."""
+    return averages.opponents_faced(game_logs(spark, folder), since).orderBy("person_id", "opponent_order")
+
+
 def game_log_report(spark: SparkSession, folder: str, *, since=DEFAULT_SINCE) -> DataFrame:
     return report.game_log_report(gamelog.player_game_log(game_logs(spark, folder), since))
 
