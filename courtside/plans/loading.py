@@ -156,7 +156,7 @@ def _validated_write(
     Returns (path, written rows, key conflicts, length violations, empty, valid). Nothing
     is visible in the table until the caller commits the folder.
     """
-    path = table.write_batch(batch)
+    path = table.write_batch(batch, sort_by=("game_date", "game_id"))
     written = table.read_batch(path)
     if written.isEmpty():
         return path, written, None, None, True, False

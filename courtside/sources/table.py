@@ -73,10 +73,17 @@ class SnapshotTable:
 
     # -- writing ----------------------------------------------------------------------------
 
-    def write_batch(self, df: DataFrame) -> str:
-        """Write `df` to a new batch folder (not yet visible) and return its path."""
+    def write_batch(self, df: DataFrame, sort_by: tuple[str, ...] = ()) -> str:
+        """Write `df` to a new batch folder (not yet visible) and return its path.
+
+        `sort_by` sorts rows within each written file (no shuffle), so Parquet row-group
+        min/max statistics let a filter on those columns skip row groups.
+        """
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        df.select(*self.schema.names).write.mode("errorifexists").parquet(path)
+        out = df.select(*self.schema.names)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        out.write.mode("errorifexists").parquet(path)
         return path
 
     def read_batch(self, path: str) -> DataFrame:
@@ -118,6 +125,16 @@ class SnapshotTable:
         current, _ = self.version()
         return self._commit([batch_path], current, note)
 
+    def compact(self, partitions: int, sort_by: tuple[str, ...]) -> int:
+        """Rewrite the current contents as one batch, range-partitioned and sorted by
+        `sort_by`, and make it the table; earlier folders stay but are no longer read."""
+        current, _ = self.version()
+        if current is None:
+            raise RuntimeError(f"table {self.root} does not exist")
+        rows = self.read().repartitionByRange(partitions, *sort_by)
+        path = self.write_batch(rows, sort_by)
+        return self._commit([path], current, "compact")
+
     def notes(self) -> DataFrame:
         """Every committed version with its notes (e.g. the stream batches it recorded)."""
         rows = self._snapshot_rows()

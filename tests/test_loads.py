@@ -188,3 +188,14 @@ def test_adopted_files_are_read_not_copied(spark, scratch):
     table.adopt(src)
     assert table.version() == (1, [src])
     assert table.read().count() == 13
+
+
+def test_compact_keeps_rows_and_sorts_files(spark, scratch):
+    table = _table(spark, scratch)
+    rows = golden.golden_logs(spark)
+    table.replace(table.write_batch(rows))
+    table.append(table.write_batch(rows.filter("person_id = 20").withColumn("game_id", F.concat("game_id", F.lit("b")))))
+    before = sorted(map(tuple, table.read().collect()))
+    version = table.compact(2, ("game_date", "game_id"))
+    assert table.version()[0] == version and len(table.version()[1]) == 1
+    assert sorted(map(tuple, table.read().collect())) == before
