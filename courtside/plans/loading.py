@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from courtside.functions.columns import whole_number_id
 from courtside.operators import decode as dec
 from courtside.operators import listing as lst
-from courtside.operators.validate import key_conflicts, length_violations
+from courtside.operators.validate import key_conflicts, length_violations, stored_matches
 from courtside.schema import GAME_LOG_KEY, GAME_LOG_SCHEMA, MAIN_LEAGUE
 from courtside.sources.table import SnapshotTable
 
@@ -222,7 +222,7 @@ def load_incremental(
         return LoadResult("nothing_selected", None, None, _empty(spark), load_summary(stored), failed)
     batch = batch_rows(decoded_selection(selected, payloads), selected, settings.loaded_at)
     if on_conflict == "skip":
-        batch = batch.join(stored.select(*GAME_LOG_KEY), list(GAME_LOG_KEY), "left_anti")
+        batch = batch.join(stored_matches(stored, batch), list(GAME_LOG_KEY), "left_anti")
     path, written, conflicts, violations, empty, ok = _validated_write(table, batch, stored)
     if empty:
         return LoadResult("no_valid_rows", None, None, _empty(spark), load_summary(stored), failed)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from courtside.operators import decode as dec
 from courtside.operators import listing as lst
+from courtside.operators.validate import stored_matches
 from courtside.schema import GAME_LOG_KEY, MAIN_LEAGUE, PAYLOAD_ROW_SCHEMA
 from courtside.sources.table import SnapshotTable
 
@@ -111,8 +112,8 @@ def _apply_batch(
 
     def _write(newest: DataFrame, batch_id: int) -> None:
         rows, bad = decode_newest(newest, listed, loaded_at)
-        stored = table.read()
-        fresh = rows.join(stored.select(*GAME_LOG_KEY), list(GAME_LOG_KEY), "left_anti")
+        known = stored_matches(table.read(), rows)
+        fresh = rows.join(known, list(GAME_LOG_KEY), "left_anti")
         path = table.write_batch(fresh)
         if not table.read_batch(path).isEmpty():
             table.append(path, note=f"{note_prefix}:{batch_id}")
