@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import whole_number_id
+from courtside.functions.sizing import broadcast_if_small
 from courtside.operators import decode as dec
 from courtside.operators import listing as lst
 from courtside.operators.validate import key_conflicts, length_violations, stored_matches
@@ -247,9 +248,9 @@ def late_landings(games: DataFrame, payloads: DataFrame, logs: DataFrame, league
         .agg(F.min("game_date").alias("game_date"))
     )
     landed = payloads.groupBy("game_id").agg(F.min("landed_at").alias("first_landed_at"))
-    stored = logs.select("game_id").distinct()
-    return (
-        listed.join(landed, "game_id", "inner")
-        .join(stored, "game_id", "left_anti")
-        .select("game_id", "game_date", "first_landed_at")
-    )
+    candidates = listed.join(landed, "game_id", "inner")
+    # Stored game ids among the candidates only: the stored column is scanned, not shuffled.
+    stored = logs.select("game_id").join(
+        broadcast_if_small(candidates.select("game_id")), "game_id", "left_semi"
+    ).distinct()
+    return candidates.join(stored, "game_id", "left_anti").select("game_id", "game_date", "first_landed_at")
