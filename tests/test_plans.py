@@ -73,3 +73,13 @@ def test_game_log_reads_the_wide_columns_once(spark, sf001, plan_of):
 
 def test_payloads_are_selected_before_decoding(spark, sf001, plan_of):
     assert "from_json" not in plan_of(ingest.pending_box_scores(spark, sf001))
+
+
+def test_newest_row_per_player_is_limited_before_the_shuffle(spark, sf001, plan_of):
+    assert "WindowGroupLimit" in plan_of(search.latest_player_row(spark, sf001))
+
+
+def test_stored_keys_are_not_shuffled_for_the_key_check(spark, sf001, plan_of):
+    # The batch keys are measured and broadcast; the stored key scan feeds a broadcast join.
+    text = plan_of(ingest.key_conflicts(spark, sf001), "simple")
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
