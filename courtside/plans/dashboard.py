@@ -6,7 +6,6 @@ dashboard's defaults, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtside.functions.columns import (
     default_position as default_position_col,
@@ -159,6 +158,3 @@ def search_name(spark: SparkSession, folder: str) -> DataFrame:
 def default_position(spark: SparkSession, folder: str) -> DataFrame:
     return game_logs(spark, folder).select("game_id", "person_id", default_position_col().alias("position"))
 
-
-def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
-    return game_logs(spark, folder).agg(F.max("game_date").alias("mark"))

@@ -199,3 +199,17 @@ def test_compact_keeps_rows_and_sorts_files(spark, scratch):
     version = table.compact(2, ("game_date", "game_id"))
     assert table.version()[0] == version and len(table.version()[1]) == 1
     assert sorted(map(tuple, table.read().collect())) == before
+
+
+def test_commit_from_a_stale_version_is_refused(spark, scratch):
+    table = _table(spark, scratch)
+    first = table.write_batch(golden.golden_logs(spark))
+    table.replace(first)
+    other = SnapshotTable(spark, table.root, GAME_LOG_SCHEMA)
+    other.append(other.write_batch(golden.golden_logs(spark).limit(1)))
+    try:
+        table._commit([first], 1, "late writer")
+        raise AssertionError("a stale commit was accepted")
+    except RuntimeError:
+        pass
+    assert table.read().count() == 14
