@@ -60,7 +60,7 @@ def decode(newest: DataFrame) -> DataFrame:
         F.col("payload").isNotNull()
         & F.col("_box").isNotNull()
         & F.col(f"_box.{CORRUPT_FIELD}").isNull()
-        & F.rtrim("payload").endswith("}")
+        & F.col("payload").rlike(r"\}\s*$")
     )
     return out.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
 

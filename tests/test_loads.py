@@ -213,3 +213,11 @@ def test_commit_from_a_stale_version_is_refused(spark, scratch):
     except RuntimeError:
         pass
     assert table.read().count() == 14
+
+
+def test_payload_with_trailing_newline_parses(spark):
+    gid = "0022500000031"
+    body = payload([line(gid, "5", 1, 1, 2)], None)
+    rows = payloads_df(spark, [(gid, body + "\n", at(24)), ("0022500000032", body + " x", at(24))])
+    got = {r.game_id: r.parsed for r in dec.read_box_scores(rows).collect()}
+    assert got == {gid: True, "0022500000032": False}
