@@ -221,3 +221,16 @@ def test_payload_with_trailing_newline_parses(spark):
     rows = payloads_df(spark, [(gid, body + "\n", at(24)), ("0022500000032", body + " x", at(24))])
     got = {r.game_id: r.parsed for r in dec.read_box_scores(rows).collect()}
     assert got == {gid: True, "0022500000032": False}
+
+
+def test_incremental_into_a_missing_table_takes_the_whole_season(spark, scratch):
+    games, payloads = standard(spark)
+    table = _table(spark, scratch)
+    assert not table.exists()
+    window = lst.load_window(table.read(), SETTINGS.as_of).first()
+    assert window.start_date is None and window.end_date == SETTINGS.as_of
+    result = loading.load_incremental(spark, games, payloads, table, SETTINGS)
+    assert result.status == "loaded" and table.read().count() == 3
+    # The table now has a mark; the same run again selects nothing after it.
+    again = loading.load_incremental(spark, games, payloads, table, SETTINGS)
+    assert again.status == "nothing_selected" and table.read().count() == 3
