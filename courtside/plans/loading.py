@@ -54,6 +54,7 @@ class LoadResult:
     failed: DataFrame  # failed_games report of the selection
     conflicts: DataFrame | None = None
     violations: DataFrame | None = None
+    stages: DataFrame | None = None  # row counts per stage (full loads)
 
 
 def selected_listing(games: DataFrame, settings: LoadSettings, since_mark_of: DataFrame | None = None) -> DataFrame:
@@ -190,13 +191,18 @@ def load_full(
     batch = batch_rows(decoded_selection(selected, payloads), selected, settings.loaded_at)
     path, written, conflicts, violations, empty, ok = _validated_write(table, batch, None)
     if empty:
-        return LoadResult("no_valid_rows", None, None, _empty(spark), load_summary(table.read()), failed)
+        stages = stage_counts(games, payloads, settings, 0)
+        return LoadResult("no_valid_rows", None, None, _empty(spark), load_summary(table.read()), failed, stages=stages)
     if not ok:
+        stages = stage_counts(games, payloads, settings, 0)
         return LoadResult(
-            "rejected", None, path, _empty(spark), load_summary(table.read()), failed, conflicts, violations
+            "rejected", None, path, _empty(spark), load_summary(table.read()), failed, conflicts, violations, stages
         )
     version = table.replace(path, note="load_full")
-    return LoadResult("loaded", version, path, written, load_summary(table.read()), failed, conflicts, violations)
+    stages = stage_counts(games, payloads, settings, written.count())
+    return LoadResult(
+        "loaded", version, path, written, load_summary(table.read()), failed, conflicts, violations, stages
+    )
 
 
 def load_incremental(

@@ -78,6 +78,8 @@ def test_full_load_replaces_earlier_seasons(spark, scratch):
     assert table.read().columns == GAME_LOG_COLUMNS
     s = result.summary.first()
     assert (s.total_records, s.unique_games, s.unique_players) == (3, 2, 3)
+    stages = result.stages.first()
+    assert (stages.fetched_rows, stages.player_rows, stages.valid_rows, stages.loaded_rows) == (5, 3, 3, 3)
 
 
 def test_game_with_two_dates_is_rejected(spark, scratch):
