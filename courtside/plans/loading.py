@@ -13,7 +13,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import whole_number_id
@@ -75,9 +75,25 @@ def decoded_selection(selected: DataFrame, payloads: DataFrame) -> DataFrame:
     return dec.decode(dec.newest_landings(pending))
 
 
-def batch_rows(decoded: DataFrame, selected: DataFrame, loaded_at) -> DataFrame:
-    """The conformed 38-column batch of the decoded games."""
+def _line_counts(lines: DataFrame) -> list:
+    """fetched_rows, player_rows and valid_rows of decoded lines, as aggregate expressions."""
+    player = whole_number_id("person_id").isNotNull()
+    return [
+        F.count(F.lit(1)).alias("fetched_rows"),
+        F.count_if(player).alias("player_rows"),
+        F.count_if(player & F.col("game_id").isNotNull() & (F.col("game_id") != "")).alias("valid_rows"),
+    ]
+
+
+def batch_rows(decoded: DataFrame, selected: DataFrame, loaded_at, observation: Observation | None = None) -> DataFrame:
+    """The conformed 38-column batch of the decoded games.
+
+    With an `observation`, the line counts of each stage are collected by the action that
+    writes the batch, in the same pass (no second decode for the run report).
+    """
     lines = dec.flatten_box_scores(decoded)
+    if observation is not None:
+        lines = lines.observe(observation, *_line_counts(lines))
     valid = dec.valid_game_rows(dec.valid_player_rows(lines))
     dated = dec.attach_game_date(valid, lst.distinct_game_dates(selected))
     return dec.to_game_logs(dated, loaded_at)
@@ -118,27 +134,27 @@ def approx_load_summary(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def stage_counts(games: DataFrame, payloads: DataFrame, settings: LoadSettings, loaded_rows: int) -> DataFrame:
-    """Row counts at each stage of a full load: one aggregate pass over the listing and one
-    over the decoded lines, joined as a scalar subquery (one row each)."""
+def _listing_counts(games: DataFrame, settings: LoadSettings) -> DataFrame:
     listing = lst.season_listing(games, settings.league, settings.season)
     done = F.col("game_date") < F.lit(settings.as_of).cast("date")
-    listing_counts = listing.agg(
+    return listing.agg(
         F.count(F.lit(1)).alias("listing_rows"),
         F.count_if(done).alias("completed_rows"),
         F.count_distinct(F.when(done, F.col("game_id"))).alias("games"),
     )
-    selected = lst.completed_games(listing, settings.as_of)
+
+
+_STAGE_COLUMNS = ["listing_rows", "completed_rows", "games", "fetched_rows", "player_rows", "valid_rows", "loaded_rows"]
+
+
+def stage_counts(games: DataFrame, payloads: DataFrame, settings: LoadSettings, loaded_rows: int) -> DataFrame:
+    """Row counts at each stage of a full load, computed on their own: one aggregate pass over
+    the listing and one over the decoded lines, joined as a scalar subquery (one row each).
+    A load run gets the same counts from its write instead (see load_full)."""
+    listing_counts = _listing_counts(games, settings)
+    selected = lst.completed_games(lst.season_listing(games, settings.league, settings.season), settings.as_of)
     lines = dec.flatten_box_scores(decoded_selection(selected, payloads))
-    player = F.col("_pid").isNotNull()
-    line_counts = lines.withColumn("_pid", whole_number_id("person_id")).agg(
-        F.struct(
-            F.count(F.lit(1)).alias("fetched_rows"),
-            F.count_if(player).alias("player_rows"),
-            F.count_if(player & F.col("game_id").isNotNull() & (F.col("game_id") != "")).alias("valid_rows"),
-        ).alias("c")
-    )
-    c = line_counts.scalar()
+    c = lines.agg(F.struct(*_line_counts(lines)).alias("c")).scalar()
     return listing_counts.select(
         "listing_rows",
         "completed_rows",
@@ -150,6 +166,25 @@ def stage_counts(games: DataFrame, payloads: DataFrame, settings: LoadSettings,
     )
 
 
+def _observed_stages(
+    spark: SparkSession, games: DataFrame, settings: LoadSettings, observation: Observation, loaded_rows: int
+) -> DataFrame:
+    """The stage counts of a run: listing counts from one small job, line counts observed
+    during the batch write."""
+    seen = observation.get
+    listing = _listing_counts(games, settings).first()
+    row = (
+        listing["listing_rows"],
+        listing["completed_rows"],
+        listing["games"],
+        seen["fetched_rows"],
+        seen["player_rows"],
+        seen["valid_rows"],
+        int(loaded_rows),
+    )
+    return spark.createDataFrame([row], ", ".join(f"{c} bigint" for c in _STAGE_COLUMNS))
+
+
 def _validated_write(
     table: SnapshotTable, batch: DataFrame, stored: DataFrame | None
 ) -> tuple[str, DataFrame, DataFrame, DataFrame, bool, bool]:
@@ -188,18 +223,19 @@ def load_full(
     failed = failed_games(games, payloads, selected)
     if selected.isEmpty():
         return LoadResult("nothing_selected", None, None, _empty(spark), load_summary(table.read()), failed)
-    batch = batch_rows(decoded_selection(selected, payloads), selected, settings.loaded_at)
+    observation = Observation("load_stages")
+    batch = batch_rows(decoded_selection(selected, payloads), selected, settings.loaded_at, observation)
     path, written, conflicts, violations, empty, ok = _validated_write(table, batch, None)
     if empty:
-        stages = stage_counts(games, payloads, settings, 0)
+        stages = _observed_stages(spark, games, settings, observation, 0)
         return LoadResult("no_valid_rows", None, None, _empty(spark), load_summary(table.read()), failed, stages=stages)
     if not ok:
-        stages = stage_counts(games, payloads, settings, 0)
+        stages = _observed_stages(spark, games, settings, observation, 0)
         return LoadResult(
             "rejected", None, path, _empty(spark), load_summary(table.read()), failed, conflicts, violations, stages
         )
     version = table.replace(path, note="load_full")
-    stages = stage_counts(games, payloads, settings, written.count())
+    stages = _observed_stages(spark, games, settings, observation, written.count())
     return LoadResult(
         "loaded", version, path, written, load_summary(table.read()), failed, conflicts, violations, stages
     )

@@ -236,3 +236,9 @@ def test_incremental_into_a_missing_table_takes_the_whole_season(spark, scratch)
     # The table now has a mark; the same run again selects nothing after it.
     again = loading.load_incremental(spark, games, payloads, table, SETTINGS)
     assert again.status == "nothing_selected" and table.read().count() == 3
+
+
+def test_observed_stage_counts_equal_the_report_job(spark, scratch):
+    games, payloads = standard(spark)
+    result = loading.load_full(spark, games, payloads, _table(spark, scratch), SETTINGS)
+    assert result.stages.collect() == loading.stage_counts(games, payloads, SETTINGS, 3).collect()
