@@ -89,18 +89,23 @@ class SnapshotTable:
     def read_batch(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def _commit(self, members: list[str], expected: int | None, note: str) -> int:
-        current, _ = self.version()
-        if current != expected:
-            raise RuntimeError(f"table {self.root} moved from version {expected} to {current}")
-        v = (current or 0) + 1
+    def _commit(self, members: list[str], based_on: int | None, note: str) -> int:
+        """Write version based_on + 1 listing `members`.
+
+        The version folder is created with errorifexists, so a writer that read an older
+        version and races another for the same number fails instead of overwriting it.
+        """
+        v = (based_on or 0) + 1
         rows = [(m, note) for m in members] or [(None, note)]
-        (
-            self.spark.createDataFrame(rows, "member string, note string")
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_snapshots/v={v}")
-        )
+        try:
+            (
+                self.spark.createDataFrame(rows, "member string, note string")
+                .coalesce(1)
+                .write.mode("errorifexists")
+                .json(f"{self.root}/_snapshots/v={v}")
+            )
+        except AnalysisException as e:
+            raise RuntimeError(f"table {self.root} already has version {v}; reload and retry") from e
         return v
 
     def create_if_absent(self) -> bool:
