@@ -54,6 +54,17 @@ def new_games(listing: DataFrame, start: _dt.date | str | None | Column, as_of:
     return rows.select("game_id", "game_date")
 
 
+def new_games_after(listing: DataFrame, mark: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Listing rows after a mark given as a one-row DataFrame (column `mark`), before `as_of`.
+
+    The mark is a scalar subquery, evaluated once; a NULL mark keeps the whole season.
+    """
+    value = mark.select("mark").scalar()
+    rows = listing.filter(F.col("game_date") < _as_date(as_of))
+    rows = rows.filter(value.isNull() | (F.col("game_date") >= F.date_add(value, 1)))
+    return rows.select("game_id", "game_date")
+
+
 def new_games_after_mark(listing: DataFrame, logs: DataFrame, as_of: _dt.date | str) -> DataFrame:
     """Listing rows after the stored high-water mark and before `as_of`.
 

@@ -57,6 +57,26 @@ class LoadResult:
     stages: DataFrame | None = None  # row counts per stage (full loads)
 
 
+def batch_mark(written: DataFrame) -> str | None:
+    """The latest game_date of a written batch, as text, for the table's snapshot entry."""
+    mark = written.agg(F.max("game_date")).first()[0]
+    return mark.isoformat() if mark is not None else None
+
+
+def table_mark(table: SnapshotTable) -> DataFrame:
+    """The high-water mark of a stored table as a one-row DataFrame (column `mark`).
+
+    Read from the marks recorded with each committed batch when every member has one, so no
+    data is scanned; otherwise (adopted files, older members) the stored dates are scanned.
+    """
+    marks = table.member_marks()
+    spark = table.spark
+    if marks and all(m is not None for m in marks.values()):
+        latest = max(marks.values())
+        return spark.createDataFrame([(latest,)], "mark string").select(F.col("mark").cast("date"))
+    return table.read().agg(F.max("game_date").alias("mark"))
+
+
 def selected_listing(games: DataFrame, settings: LoadSettings, since_mark_of: DataFrame | None = None) -> DataFrame:
     """(game_id, game_date) listing rows the load takes; repeats stay.
 
@@ -234,7 +254,7 @@ def load_full(
         return LoadResult(
             "rejected", None, path, _empty(spark), load_summary(table.read()), failed, conflicts, violations, stages
         )
-    version = table.replace(path, note="load_full")
+    version = table.replace(path, note="load_full", mark=batch_mark(written))
     stages = _observed_stages(spark, games, settings, observation, written.count())
     return LoadResult(
         "loaded", version, path, written, load_summary(table.read()), failed, conflicts, violations, stages
@@ -259,7 +279,8 @@ def load_incremental(
         raise ValueError("on_conflict must be 'error' or 'skip'")
     table.create_if_absent()
     stored = table.read()
-    selected = selected_listing(games, settings, since_mark_of=stored)
+    listing = lst.season_listing(games, settings.league, settings.season)
+    selected = lst.new_games_after(listing, table_mark(table), settings.as_of)
     failed = failed_games(games, payloads, selected)
     if selected.isEmpty():
         return LoadResult("nothing_selected", None, None, _empty(spark), load_summary(stored), failed)
@@ -273,7 +294,7 @@ def load_incremental(
         return LoadResult(
             "rejected", None, path, _empty(spark), load_summary(table.read()), failed, conflicts, violations
         )
-    version = table.append(path, note="load_incremental")
+    version = table.append(path, note="load_incremental", mark=batch_mark(written))
     return LoadResult("loaded", version, path, written, load_summary(table.read()), failed, conflicts, violations)
 
 

@@ -6,7 +6,8 @@ folder, and a small numbered snapshot file then lists the folders that make up t
 Readers take the newest snapshot, so they see either the old version or the new one.
 
     root/data/<batch>/            Parquet files of one validated batch, never rewritten
-    root/_snapshots/v=<n>/        one JSON file: the member folders of version n
+    root/_snapshots/v=<n>/        one JSON file: the member folders of version n, each with
+                                  an optional mark recorded at commit (e.g. its latest date)
 
 Existing Parquet data can be adopted as the first version without copying it. Everything is
 read and written with Spark, so the root may live on any shared file system. One writer at a
@@ -27,6 +28,7 @@ _SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("member", T.StringType()),
         T.StructField("note", T.StringType()),
+        T.StructField("mark", T.StringType()),
         T.StructField("v", T.LongType()),
     ]
 )
@@ -48,16 +50,23 @@ class SnapshotTable:
         except AnalysisException:
             return None
 
-    def version(self) -> tuple[int | None, list[str]]:
-        """The newest committed version and its member folders; (None, []) when absent."""
+    def _newest(self) -> tuple[int | None, dict[str, str | None]]:
         rows = self._snapshot_rows()
         if rows is None:
-            return None, []
-        newest = rows.filter(F.col("v") == rows.agg(F.max("v")).scalar()).select("v", "member").collect()
+            return None, {}
+        newest = rows.filter(F.col("v") == rows.agg(F.max("v")).scalar()).select("v", "member", "mark").collect()
         if not newest:
-            return None, []
-        members = [r["member"] for r in newest if r["member"] is not None]
-        return int(newest[0]["v"]), sorted(members)
+            return None, {}
+        return int(newest[0]["v"]), {r["member"]: r["mark"] for r in newest if r["member"] is not None}
+
+    def version(self) -> tuple[int | None, list[str]]:
+        """The newest committed version and its member folders; (None, []) when absent."""
+        v, members = self._newest()
+        return v, sorted(members)
+
+    def member_marks(self) -> dict[str, str | None]:
+        """Per member folder of the current version, the mark recorded at commit (or None)."""
+        return self._newest()[1]
 
     def exists(self) -> bool:
         return self.version()[0] is not None
@@ -89,17 +98,19 @@ class SnapshotTable:
     def read_batch(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def _commit(self, members: list[str], based_on: int | None, note: str) -> int:
-        """Write version based_on + 1 listing `members`.
+    def _commit(self, members: dict[str, str | None] | list[str], based_on: int | None, note: str) -> int:
+        """Write version based_on + 1 listing `members` (with their recorded marks).
 
         The version folder is created with errorifexists, so a writer that read an older
         version and races another for the same number fails instead of overwriting it.
         """
+        if not isinstance(members, dict):
+            members = dict.fromkeys(members)
         v = (based_on or 0) + 1
-        rows = [(m, note) for m in members] or [(None, note)]
+        rows = [(m, note, mark) for m, mark in members.items()] or [(None, note, None)]
         try:
             (
-                self.spark.createDataFrame(rows, "member string, note string")
+                self.spark.createDataFrame(rows, "member string, note string, mark string")
                 .coalesce(1)
                 .write.mode("errorifexists")
                 .json(f"{self.root}/_snapshots/v={v}")
@@ -120,15 +131,16 @@ class SnapshotTable:
         current, _ = self.version()
         return self._commit([path], current, "adopt")
 
-    def append(self, batch_path: str, note: str = "append") -> int:
-        """Add a written batch folder to the table."""
-        current, members = self.version()
-        return self._commit(members + [batch_path], current, note)
+    def append(self, batch_path: str, note: str = "append", mark: str | None = None) -> int:
+        """Add a written batch folder to the table; `mark` is an optional summary value of the
+        batch (the game-log table records its latest game_date) kept in the snapshot."""
+        current, members = self._newest()
+        return self._commit({**members, batch_path: mark}, current, note)
 
-    def replace(self, batch_path: str, note: str = "replace") -> int:
+    def replace(self, batch_path: str, note: str = "replace", mark: str | None = None) -> int:
         """Make a written batch folder the whole table; earlier rows are no longer visible."""
-        current, _ = self.version()
-        return self._commit([batch_path], current, note)
+        current, _ = self._newest()
+        return self._commit({batch_path: mark}, current, note)
 
     def compact(self, partitions: int, sort_by: tuple[str, ...]) -> int:
         """Rewrite the current contents as one batch, range-partitioned and sorted by

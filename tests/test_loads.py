@@ -242,3 +242,15 @@ def test_observed_stage_counts_equal_the_report_job(spark, scratch):
     games, payloads = standard(spark)
     result = loading.load_full(spark, games, payloads, _table(spark, scratch), SETTINGS)
     assert result.stages.collect() == loading.stage_counts(games, payloads, SETTINGS, 3).collect()
+
+
+def test_mark_comes_from_metadata_after_a_load(spark, scratch):
+    games, payloads = standard(spark)
+    table = _table(spark, scratch)
+    loading.load_full(spark, games, payloads, table, SETTINGS)
+    assert list(table.member_marks().values()) == ["2025-10-25"]
+    assert loading.table_mark(table).first().mark == dt.date(2025, 10, 25)
+    adopted = _table(spark, scratch, "adopted")
+    adopted.adopt(table.version()[1][0])
+    assert list(adopted.member_marks().values()) == [None]
+    assert loading.table_mark(adopted).first().mark == dt.date(2025, 10, 25)  # scanned instead
