@@ -114,9 +114,11 @@ def _apply_batch(
         rows, bad = decode_newest(newest, listed, loaded_at)
         known = stored_matches(table.read(), rows)
         fresh = rows.join(known, list(GAME_LOG_KEY), "left_anti")
-        path = table.write_batch(fresh)
-        if not table.read_batch(path).isEmpty():
-            table.append(path, note=f"{note_prefix}:{batch_id}")
+        path = table.write_batch(fresh, sort_by=("game_date", "game_id"))
+        latest = table.read_batch(path).agg(F.count(F.lit(1)).alias("n"), F.max("game_date").alias("d")).first()
+        if latest["n"]:
+            mark = latest["d"].isoformat() if latest["d"] is not None else None
+            table.append(path, note=f"{note_prefix}:{batch_id}", mark=mark)
         known_bad = rejects.read()
         new_bad = bad.join(known_bad.select("game_id"), "game_id", "left_anti")
         bad_path = rejects.write_batch(new_bad)

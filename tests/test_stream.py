@@ -64,3 +64,12 @@ def test_stream_game_listed_with_two_dates_keeps_one_row(spark, scratch):
     out = load_available(spark, landing, games, table, rejects, os.path.join(scratch, "ckpt"), LOADED_AT)
     rows = out.added.collect()
     assert len(rows) == 1 and rows[0].game_date == dt.date(2025, 10, 22)
+
+
+def test_stream_batches_record_their_mark(spark, scratch):
+    games, payloads = standard(spark)
+    landing = os.path.join(scratch, "landing")
+    payloads.write.parquet(landing)
+    table, rejects = _tables(spark, scratch)
+    load_available(spark, landing, games, table, rejects, os.path.join(scratch, "ckpt"), LOADED_AT)
+    assert list(table.member_marks().values()) == ["2025-10-25"]
