@@ -21,6 +21,9 @@ from courtside.llm.links import similar_groups
 from courtside.llm.storage import stored
 
 MIN_WORDS = 5
+#: Words of at most this many letters are left out of a SimHash (but for a line's first word).
+#: Most of them are so common that they would make lines of one language alike.
+SHORT = 3
 BLOCKS = 3
 BLOCK_BITS = 20
 #: Bits of 60 in which similar lines may differ; unrelated lines differ in about 30.
@@ -44,10 +47,10 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     so a line needs 15 sums; beyond 65,535 words counters run over, which only blurs the SimHash.
     """
     words = lines.select(
-        "row", "doc_id", "place", F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.explode(F.split("text", " ")).alias("word")
-    ).withColumn("h", F.xxhash64("word"))
+        "row", "doc_id", "place", F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.size(F.split("text", " ")).alias("words"), F.posexplode(F.split("text", " ")).alias("at", "word")
+    ).filter((F.col("words") >= MIN_WORDS) & ((F.length("word") > SHORT) | (F.col("at") == 0))).withColumn("h", F.xxhash64("word"))
     sums = [F.expr(f"sum((shiftrightunsigned(h, {4 * j}) & 15L) * {1 + (1 << 15) + (1 << 30) + (1 << 45)}L & {1 + (1 << 16) + (1 << 32) + (1 << 48)}L)").alias(f"s{j}") for j in range(15)]
-    totals = words.groupBy("row", "doc_id", "place", "line", "size").agg(F.count("*").alias("n"), *sums).filter(F.col("n") >= MIN_WORDS)
+    totals = words.groupBy("row", "doc_id", "place", "line", "size").agg(F.count("*").alias("n"), *sums)
     bits = [f"if(2 * (shiftrightunsigned(s{j}, {16 * k}) & 65535L) > n, {1 << (4 * j + k)}L, 0L)" for j in range(15) for k in range(4)]
     return totals.select("row", "doc_id", "place", "line", "size", F.expr(" + ".join(bits)).alias("mark"))
 
