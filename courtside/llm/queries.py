@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, line_dedup, ngram_join, packing, quality_rules, toxicity
+from courtside.llm import bpe, language_id, line_dedup, ngram_join, packing, quality_classifier, quality_rules, toxicity
 from courtside.llm.calibration import fold
 
 TOKENIZER = "word_bpe_49k.json"
@@ -59,3 +59,20 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     return line_dedup.dedup_lines(table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality; one fifth of the documents is held out from fitting."""
+    docs = table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = quality_classifier.fit_quality(docs, table(spark, folder, "labels").filter(~held_out))
+    scored = quality_classifier.score_quality(docs, ["doc_id"], model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; one quarter of the documents is held out from fitting."""
+    docs = table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = language_id.identify(docs, ["doc_id"], language_id.fit_languages(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_share").alias("score"))
