@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, language_id, line_dedup, ngram_join, packing, quality_classifier, quality_rules, toxicity
+from courtside.llm import bpe, language_id, language_model, line_dedup, ngram_join, packing, quality_classifier, quality_rules, toxicity
 from courtside.llm.calibration import fold
 
 TOKENIZER = "word_bpe_49k.json"
@@ -76,3 +76,10 @@ def identify_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 4) == 2
     found = language_id.identify(docs, ["doc_id"], language_id.fit_languages(docs.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_share").alias("score"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability; one fifth of the documents is held out from training."""
+    held_out = fold(F.col("doc_id"), 5) == 1
+    scored = language_model.score(table(spark, folder, "documents"), ["doc_id"], ~held_out)
+    return scored.withColumn("held_out", held_out)
