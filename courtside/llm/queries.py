@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, language_id, language_model, line_dedup, ngram_join, packing, quality_classifier, quality_rules, toxicity
+from courtside.llm import bpe, language_id, language_model, line_dedup, ngram_join, packing, quality_classifier, quality_rules, search_index, toxicity
 from courtside.llm.calibration import fold
 
 TOKENIZER = "word_bpe_49k.json"
@@ -83,3 +83,9 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 1
     scored = language_model.score(table(spark, folder, "documents"), ["doc_id"], ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match best, for every document whose id is divisible by 20."""
+    docs = table(spark, folder, "documents")
+    return search_index.search(docs, docs.filter("doc_id % 20 = 0"))
