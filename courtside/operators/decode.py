@@ -9,16 +9,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.columns import whole_number_id
 from courtside.schema import (
-    BOX_SCORE_LINE_COLUMNS,
-    CORRUPT_FIELD,
+    BOX_SCORE_LINE_SCHEMA,
     GAME_LOG_COLUMNS,
     GAME_LOG_SCHEMA,
-    PAYLOAD_SCHEMA,
 )
 
 HOME = "home_team_player_traditional"
@@ -51,56 +50,66 @@ def newest_landings(payloads: DataFrame) -> DataFrame:
 
 
 def decode(newest: DataFrame) -> DataFrame:
-    """Add `_box` (the decoded payload) and `parsed` (payload is exactly one JSON object)."""
-    box = F.from_json(
-        "payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    )
-    out = newest.withColumn("_box", box)
-    parsed = (
-        F.col("payload").isNotNull()
-        & F.col("_box").isNotNull()
-        & F.col(f"_box.{CORRUPT_FIELD}").isNull()
-        & F.col("payload").rlike(r"\}\s*$")
-    )
-    return out.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
+    """Add `parsed` (the payload is exactly one JSON object) and each side's elements as JSON texts.
 
-
-def _side_size(field: str):
-    arr = F.col(f"_box.{field}")
-    return F.when(F.col("parsed") & arr.isNotNull(), F.size(arr)).cast("int")
+    Validity does not depend on the types of fields. The JSON reader stops after the first value,
+    so the payload is read inside an array and inside an object: text after its end breaks one of
+    the two. A side that is no array counts as absent.
+    """
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>")
+    inside = F.from_json(F.concat(F.lit('{"a":'), "payload", F.lit(',"z":1}')), "z int")
+    parsed = F.col("payload").rlike(r"^\s*\{") & (F.size(alone) == 1) & (inside["z"] == 1)
+    out = newest.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
+    sides = F.from_json("payload", f"{HOME} string, {AWAY} string")
+    out = out.withColumn("_sides", F.when(F.col("parsed"), sides))
+    for side in (HOME, AWAY):
+        text = F.col(f"_sides.{side}")
+        out = out.withColumn(side, F.when(text.startswith("["), F.from_json(text, "array<string>")))
+    return out.drop("_sides")
 
 
 def read_box_scores(payloads: DataFrame) -> DataFrame:
     """Per game: newest landing time, number of landings, whether it parses, side sizes."""
     decoded = decode(newest_landings(payloads))
-    return decoded.select(
-        "game_id",
-        "landed_at",
-        "landings",
-        "parsed",
-        _side_size(HOME).alias("home_players"),
-        _side_size(AWAY).alias("away_players"),
-    )
+    sizes = [F.when(F.col(side).isNotNull(), F.size(side)).cast("int").alias(name) for side, name in ((HOME, "home_players"), (AWAY, "away_players"))]
+    return decoded.select("game_id", "landed_at", "landings", "parsed", *sizes)
 
 
-def flatten_box_scores(decoded: DataFrame) -> DataFrame:
+def typed_field(line: str, field: T.StructField) -> Column:
+    """A field of a line of texts in its own type; NULL if the text doesn't fit the type."""
+    text = F.col(f"{line}.{field.name}")
+    if isinstance(field.dataType, T.StringType):
+        return text.alias(field.name)
+    if isinstance(field.dataType, T.DecimalType):
+        return text.try_cast(field.dataType).alias(field.name)
+    number = text.try_cast("decimal(38,6)")
+    return F.when(number == F.floor(number), number).try_cast(field.dataType).alias(field.name)
+
+
+def flatten_box_scores(decoded: DataFrame, keep: tuple[str, ...] = (), more: tuple[T.StructField, ...] = ()) -> DataFrame:
     """Stack both sides' player lines of every parsed payload; a NULL or empty side adds none.
 
-    Nothing is filtered here: team totals and repeated lines stay.
+    Nothing is filtered here: team totals and repeated lines stay. `keep` names columns of the
+    payload rows to carry along (`place` is the line's place, home side first), `more` further
+    fields of the lines.
     """
     def tagged(field: str, side: str):
-        return F.transform(
-            F.col(f"_box.{field}"), lambda e: F.struct(F.lit(side).alias("side"), e.alias("line"))
-        )
+        return F.transform(F.col(field), lambda e: F.struct(F.lit(side).alias("side"), e.alias("text")))
 
+    fields = [*BOX_SCORE_LINE_SCHEMA.fields, *more]
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
     lines = F.flatten(F.array_compact(F.array(tagged(HOME, "home"), tagged(AWAY, "away"))))
-    return (
-        decoded.filter(F.col("parsed"))
-        .select(F.col("game_id").alias("requested_game_id"), F.explode(lines).alias("_l"))
-        .select("requested_game_id", F.col("_l.side").alias("side"), *[F.col(f"_l.line.{c}").alias(c) for c in BOX_SCORE_LINE_COLUMNS])
+    rows = decoded.filter(F.col("parsed")).select("*", F.posexplode(lines).alias("place", "_l"))
+    return rows.withColumn("_line", F.from_json("_l.text", texts)).select(
+        F.col("game_id").alias("requested_game_id"), *keep, F.col("_l.side").alias("side"), *[typed_field("_line", f) for f in fields]
     )
 
 
+def union_batches(payloads: DataFrame) -> DataFrame:
+    """The player lines of every landing, older ones and repeats included, matched by name."""
+    return flatten_box_scores(decode(payloads), ("landed_at",), (T.StructField("starter_flag", T.IntegerType()),))
+
+
 def valid_player_rows(lines: DataFrame) -> DataFrame:
     """Lines of real players: person_id text is a whole number other than 0, as a bigint."""
     return lines.withColumn("person_id", whole_number_id("person_id")).filter(F.col("person_id").isNotNull())
@@ -117,15 +126,6 @@ def attach_game_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return rows.join(lookup, rows["game_id"] == lookup["_date_game_id"], "left").drop("_date_game_id")
 
 
-def union_batches(*frames: DataFrame) -> DataFrame:
-    """Stack landed frames by column name; a column missing from one frame becomes NULL and
-    repeated rows stay (a union-all, never a de-duplicating union)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def to_game_logs(rows: DataFrame, loaded_at: _dt.datetime | str) -> DataFrame:
     """The 38 stored columns in stored order and types; created_at is the load time."""
     cols = []

@@ -19,17 +19,20 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import is_home
 from courtside.functions.sizing import broadcast_if_small
+from courtside.session import checkpoint_root
 
 
 def side_tricodes(logs: DataFrame) -> DataFrame:
     """(game_date, home_team_id, away_team_id) → home_team_tricode, away_team_tricode.
 
-    One aggregation per (date, team) gives the team's greatest tricode on the rows where it is
-    the home side and on those where it is the away side; the distinct (date, home, away)
-    combinations then look up their home team's home code and their away team's away code.
+    The rows are read once, for their distinct (date, home, away, team, tricode): a few for each
+    game. Each team's greatest tricode at home and away, and the (date, home, away) combinations
+    that look them up, come from that small result.
     Key columns come out renamed (_k_date, _k_home, _k_away) so the lookup joins back to rows
     of the same table without ambiguity.
     """
+    checkpoint_root(logs.sparkSession)
+    logs = logs.select("game_date", "home_team_id", "away_team_id", "team_id", "team_tricode").distinct().checkpoint()
     per_team = (
         logs.filter(F.col("team_id").isNotNull())
         .groupBy(F.col("game_date").alias("_t_date"), F.col("team_id").alias("_t_team"))

@@ -18,7 +18,7 @@ from courtside.operators.validate import length_violations
 from courtside.plans import loading
 from courtside.schema import MAIN_LEAGUE
 from courtside.sources import landing
-from courtside.streaming.available import decode_landed, listed_dates
+from courtside.streaming.available import listed_dates
 
 # The run the jobs reproduce by default.
 RUN_AS_OF = _dt.date(2026, 2, 1)
@@ -87,6 +87,11 @@ def flatten_box_scores(spark: SparkSession, folder: str) -> DataFrame:
     return dec.flatten_box_scores(_all_decoded(spark, folder))
 
 
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed player line, corrections and repeats included."""
+    return dec.union_batches(_payloads(spark, folder))
+
+
 def valid_player_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = dec.valid_player_rows(flatten_box_scores(spark, folder))
     return rows.select("requested_game_id", "side", "game_id", "person_id", "first_name", "family_name")
@@ -117,8 +122,9 @@ def key_conflicts(spark: SparkSession, folder: str, *, league: str = MAIN_LEAGUE
     """Keys of every decodable landed row (as the stream load decodes them, before skipping
     stored keys) that repeat in the batch or are already stored."""
     listed = listed_dates(_games(spark, folder), league, one_date=False)
-    rows, _ = decode_landed(_payloads(spark, folder), listed, loaded_at, unique=False)
-    return key_conflicts_op(rows, _logs(spark, folder))
+    known = _all_decoded(spark, folder).join(listed.select("game_id").distinct(), "game_id", "left_semi")
+    dated = dec.attach_game_date(dec.valid_game_rows(dec.valid_player_rows(dec.flatten_box_scores(known))), listed)
+    return key_conflicts_op(dec.to_game_logs(dated, loaded_at), _logs(spark, folder))
 
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,12 +242,14 @@ def load_full(
     selected = selected_listing(games, settings)
     failed = failed_games(games, payloads, selected)
     if selected.isEmpty():
-        return LoadResult("nothing_selected", None, None, _empty(spark), load_summary(table.read()), failed)
+        stages = stage_counts(games, payloads, settings, 0)
+        return LoadResult("nothing_selected", None, None, _empty(spark), load_summary(table.read()), failed, stages=stages)
     observation = Observation("load_stages")
     batch = batch_rows(decoded_selection(selected, payloads), selected, settings.loaded_at, observation)
     path, written, conflicts, violations, empty, ok = _validated_write(table, batch, None)
     if empty:
-        stages = _observed_stages(spark, games, settings, observation, 0)
+        # Nothing may have been observed: without any payload the planner drops the whole read.
+        stages = stage_counts(games, payloads, settings, 0)
         return LoadResult("no_valid_rows", None, None, _empty(spark), load_summary(table.read()), failed, stages=stages)
     if not ok:
         stages = _observed_stages(spark, games, settings, observation, 0)

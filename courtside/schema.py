@@ -73,17 +73,6 @@ BOX_SCORE_LINE_SCHEMA = T.StructType(
 )
 BOX_SCORE_LINE_COLUMNS = [f.name for f in BOX_SCORE_LINE_SCHEMA.fields]
 
-CORRUPT_FIELD = "_corrupt_payload"
-
-# The decoded payload: two arrays of player lines. Any other field is ignored.
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("home_team_player_traditional", T.ArrayType(BOX_SCORE_LINE_SCHEMA)),
-        T.StructField("away_team_player_traditional", T.ArrayType(BOX_SCORE_LINE_SCHEMA)),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
-    ]
-)
-
 # The landed game list, one row per team per game, upper-case names as landed.
 GAME_INDEX_SCHEMA = T.StructType(
     [

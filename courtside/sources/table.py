@@ -101,8 +101,9 @@ class SnapshotTable:
     def _commit(self, members: dict[str, str | None] | list[str], based_on: int | None, note: str) -> int:
         """Write version based_on + 1 listing `members` (with their recorded marks).
 
-        The version folder is created with errorifexists, so a writer that read an older
-        version and races another for the same number fails instead of overwriting it.
+        The table is for one writer at a time. A writer that comes with an old version mostly
+        fails, as the version's folder exists, but two that commit at the same moment may both
+        succeed; nothing here prevents that.
         """
         if not isinstance(members, dict):
             members = dict.fromkeys(members)

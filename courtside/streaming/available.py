@@ -1,15 +1,16 @@
 """Run-to-completion stream load: every newly landed box score not yet stored is added.
 
 The landed payload files are read as a stream with `trigger(availableNow=True)`: the query
-processes what has landed and stops. Each micro-batch is decoded like the batch load
-(newest landing per game, same line filters and types), without a season, mark or as-of
-filter, since only finished games land. Rows whose key is already stored are skipped, so a
-game stored earlier adds nothing and a late landing is picked up.
-
-Exactly-once across restarts: the stream checkpoint records which files each micro-batch
-read, and the write of a micro-batch is idempotent: its rows are anti-joined with the keys
-already stored and its rejects with the rejects already written, so replaying a micro-batch
-after a crash between the table commit and the checkpoint commit adds nothing.
+only copies what has landed into a table of pending landings and stops. Then all pending games are
+decided at once, so the cut into micro-batches has no effect. They are decoded like the batch load
+(newest landing per game, same line filters and types), without a season, mark or as-of filter,
+since only finished games land. Rows whose key is already stored are skipped.
+
+Games that are unlisted, or whose newest landing is corrupt, stay pending and are reported as
+rejects. A later run decides them again, and adds them once they are listed or land well.
+
+Restarts lose and repeat nothing: the stream checkpoint records which files were copied, a copy made
+twice does not change the newest landing, and deciding a game twice finds its keys stored.
 """
 
 from __future__ import annotations
@@ -38,10 +39,11 @@ REJECT_SCHEMA = T.StructType(
 
 @dataclasses.dataclass
 class StreamLoadResult:
-    """What a stream run added: committed versions and the added rows and rejects."""
+    """The rows and rejects that a run added, and the keys whose landed lines differ."""
 
     added: DataFrame
     rejects: DataFrame
+    differing: DataFrame
     batches: int
 
 
@@ -62,68 +64,32 @@ def listed_dates(games: DataFrame, league: str = MAIN_LEAGUE, one_date: bool = T
     return ids.join(dated, "game_id", "left")
 
 
-def decode_landed(
-    batch: DataFrame, listed: DataFrame, loaded_at, unique: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of one set of landed payload rows.
+def decide(landed: DataFrame, listed: DataFrame, loaded_at) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows, rejects, differing) of a set of landed payload rows.
 
-    rows: the conformed game-log rows of listed games; with `unique`, one per key (a key
-    repeated inside the payloads keeps one row). rejects: unlisted games and games whose
-    newest landing is NULL or not one JSON object, with the game's earliest landing time.
+    rows: the conformed game-log rows of listed games, one per key: of several lines with one key
+    the one from the newest landing, there the first, home side before away. differing: the keys
+    whose lines are not all equal. rejects: unlisted games and games whose newest landing is NULL or
+    not one JSON object, with the game's earliest landing time.
     """
-    return decode_newest(dec.decode(dec.newest_landings(batch)), listed, loaded_at, unique)
-
-
-def decode_newest(newest: DataFrame, listed: DataFrame, loaded_at, unique: bool = True) -> tuple[DataFrame, DataFrame]:
-    """decode_landed from already decoded newest landings (see `dec.decode`)."""
+    newest = dec.decode(dec.newest_landings(landed))
     listed_ids = listed.select("game_id").distinct()
     known = newest.join(listed_ids, "game_id", "left_semi")
     unlisted = newest.join(listed_ids, "game_id", "left_anti").select(
         "game_id", F.lit("unlisted").alias("reason"), "first_landed_at"
     )
     corrupt = known.filter(~F.col("parsed")).select("game_id", F.lit("corrupt").alias("reason"), "first_landed_at")
-    lines = dec.valid_game_rows(dec.valid_player_rows(dec.flatten_box_scores(known)))
-    dated = dec.attach_game_date(lines, listed.select("game_id", "game_date"))
-    rows = dec.to_game_logs(dated, loaded_at)
-    if unique:
-        rows = one_row_per_key(rows)
-    return rows, unlisted.unionByName(corrupt)
-
+    lines = dec.valid_game_rows(dec.valid_player_rows(dec.flatten_box_scores(known, ("landed_at", "place"))))
+    order = F.struct("landed_at", F.col("requested_game_id"), -F.col("place"))
+    line = F.struct(*(c for c in lines.columns if c not in (*GAME_LOG_KEY, "landed_at", "place", "requested_game_id", "side")))
+    keys = lines.groupBy(*GAME_LOG_KEY).agg(F.max_by(line, order).alias("line"), (F.min(F.xxhash64(line)) != F.max(F.xxhash64(line))).alias("differ"))
+    dated = dec.attach_game_date(keys.select(*GAME_LOG_KEY, "line.*"), listed.select("game_id", "game_date"))
+    return dec.to_game_logs(dated, loaded_at), unlisted.unionByName(corrupt), keys.filter("differ").select(*GAME_LOG_KEY)
 
-def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """Keep one row per (game_id, person_id).
 
-    Rows repeat a key when a payload repeats a line; such repeats are copies, so any one
-    may stay. (A game id listed with two dates is resolved earlier, in listed_dates.)
-    """
-    return rows.dropDuplicates(list(GAME_LOG_KEY))
-
-
-def _apply_batch(
-    table: SnapshotTable, rejects: SnapshotTable, listed: DataFrame, loaded_at, note_prefix: str
-):
+def _copy_to(pending: SnapshotTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Rows and rejects both come from the newest landings; keep them for this batch only.
-        newest = dec.decode(dec.newest_landings(batch)).persist()
-        try:
-            _write(newest, batch_id)
-        finally:
-            newest.unpersist()
-
-    def _write(newest: DataFrame, batch_id: int) -> None:
-        rows, bad = decode_newest(newest, listed, loaded_at)
-        known = stored_matches(table.read(), rows)
-        fresh = rows.join(known, list(GAME_LOG_KEY), "left_anti")
-        path = table.write_batch(fresh, sort_by=("game_date", "game_id"))
-        latest = table.read_batch(path).agg(F.count(F.lit(1)).alias("n"), F.max("game_date").alias("d")).first()
-        if latest["n"]:
-            mark = latest["d"].isoformat() if latest["d"] is not None else None
-            table.append(path, note=f"{note_prefix}:{batch_id}", mark=mark)
-        known_bad = rejects.read()
-        new_bad = bad.join(known_bad.select("game_id"), "game_id", "left_anti")
-        bad_path = rejects.write_batch(new_bad)
-        if not rejects.read_batch(bad_path).isEmpty():
-            rejects.append(bad_path, note=f"{note_prefix}:{batch_id}")
+        pending.append(pending.write_batch(batch), note=f"landed:{batch_id}")
 
     return handle
 
@@ -144,13 +110,13 @@ def load_available(
     `file_glob`) not yet processed, then stop.
 
     `checkpoint` must be on shared storage and be reused across runs: it is what makes a
-    second run over the same input add nothing.
+    second run over the same input add nothing. Pending landings are kept beside the table of
+    rejects, which holds the games that cannot load at present.
     """
     table.create_if_absent()
     rejects.create_if_absent()
-    before_rows = set(table.version()[1])
-    before_rejects = set(rejects.version()[1])
-    listed = listed_dates(games, league)
+    pending = SnapshotTable(spark, f"{rejects.root.rstrip('/')}-pending", PAYLOAD_ROW_SCHEMA)
+    pending.create_if_absent()
     reader = (
         spark.readStream.schema(PAYLOAD_ROW_SCHEMA)
         .option("pathGlobFilter", file_glob)
@@ -158,25 +124,26 @@ def load_available(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing_dir)
     query = (
-        stream.writeStream.foreachBatch(_apply_batch(table, rejects, listed, loaded_at, "stream"))
+        reader.parquet(landing_dir).writeStream.foreachBatch(_copy_to(pending))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    batches = len(query.recentProgress)
-    added_paths = [p for p in table.version()[1] if p not in before_rows]
-    reject_paths = [p for p in rejects.version()[1] if p not in before_rejects]
-    added = (
-        spark.read.schema(table.schema).parquet(*added_paths)
-        if added_paths
-        else spark.createDataFrame([], table.schema)
-    )
-    bad = (
-        rejects.spark.read.schema(REJECT_SCHEMA).parquet(*reject_paths)
-        if reject_paths
-        else spark.createDataFrame([], REJECT_SCHEMA)
-    )
-    return StreamLoadResult(added=added, rejects=bad, batches=batches)
+
+    rows, bad, differing = decide(pending.read(), listed_dates(games, league), loaded_at)
+    fresh = rows.join(stored_matches(table.read(), rows), list(GAME_LOG_KEY), "left_anti")
+    path = table.write_batch(fresh, sort_by=("game_date", "game_id"))
+    added = table.read_batch(path)
+    latest = added.agg(F.count(F.lit(1)).alias("n"), F.max("game_date").alias("d")).first()
+    if latest["n"]:
+        table.append(path, note="stream", mark=latest["d"].isoformat() if latest["d"] is not None else None)
+
+    before = rejects.read()
+    bad_path = rejects.write_batch(bad)
+    now = rejects.read_batch(bad_path)
+    rejects.replace(bad_path, note="stream")
+    left = pending.write_batch(pending.read().join(now.select("game_id"), "game_id", "left_semi").select(*PAYLOAD_ROW_SCHEMA.names))
+    pending.replace(left, note="undecided")
+    return StreamLoadResult(added, now.join(before, ["game_id", "reason"], "left_anti").select(*REJECT_SCHEMA.names), differing, len(query.recentProgress))

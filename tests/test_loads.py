@@ -254,3 +254,37 @@ def test_mark_comes_from_metadata_after_a_load(spark, scratch):
     adopted.adopt(table.version()[1][0])
     assert list(adopted.member_marks().values()) == [None]
     assert loading.table_mark(adopted).first().mark == dt.date(2025, 10, 25)  # scanned instead
+
+
+def test_validity_does_not_depend_on_field_types(spark):
+    """Deliberately odd payloads, made up for this test."""
+    one = '{"home_team_player_traditional": [{"person_id": 7, "team_id": "1", "points": %s, "field_goals_percentage": 0.5}]}'
+    cases = {
+        "whole": (one % "12.0", True, 1), "text": (one % '"12"', True, 1), "large": (one % "99999999999", True, 1), "part": (one % "1.5", True, 1),
+        "side": ('{"home_team_player_traditional": {"person_id": 7}}', True, None), "two": ("{}{}", False, None), "rest": ("{} x }", False, None),
+        "list": ("[{}]", False, None), "space": (" {} \n", True, None), "null": (None, False, None), "cut": ('{"a": 1', False, None), "quoted": ('"{}"', False, None),
+    }
+    payloads = payloads_df(spark, [(k, v[0], at(23)) for k, v in cases.items()])
+    got = {r.game_id: (r.parsed, r.home_players) for r in dec.read_box_scores(payloads).collect()}
+    assert got == {k: v[1:] for k, v in cases.items()}
+    lines = dec.flatten_box_scores(dec.decode(dec.newest_landings(payloads))).collect()
+    assert {r.requested_game_id: (r.person_id, r.team_id, r.points) for r in lines} == {
+        "whole": ("7", 1, 12), "text": ("7", 1, 12), "large": ("7", 1, None), "part": ("7", 1, None),
+    }
+
+
+def test_full_load_stops_cleanly_without_payloads(spark, scratch):
+    games, payloads = standard(spark)
+    for name, landed, chosen in (
+        ("none", payloads.limit(0), SETTINGS),
+        ("others", payloads_df(spark, [("x", "{}", at(23))]), SETTINGS),
+        ("nothing selected", payloads, loading.LoadSettings(as_of=dt.date(2025, 10, 2), loaded_at=SETTINGS.loaded_at)),
+    ):
+        table = _table(spark, scratch, name.replace(" ", ""))
+        table.create_if_absent()
+        before = table.version()
+        result = loading.load_full(spark, games, landed, table, chosen)
+        assert result.status == ("nothing_selected" if name == "nothing selected" else "no_valid_rows")
+        stages = result.stages.collect()
+        assert len(stages) == 1 and stages[0].valid_rows == 0 and stages[0].listing_rows > 0
+        assert result.rows.count() == 0 and table.version() == before

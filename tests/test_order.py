@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from courtside.operators.decode import union_batches
+from tests.landed import at, line, payload, payloads_df
 from courtside.plans import dashboard, search
 
 
@@ -31,8 +32,10 @@ def test_order_players(spark, sf001):
     assert names == sorted(names)
 
 
-def test_union_batches_fills_missing_columns(spark):
-    a = spark.createDataFrame([("g1", 1, 5)], "game_id string, person_id bigint, points int")
-    b = spark.createDataFrame([(2, "g1")], "person_id bigint, game_id string")
-    out = union_batches(a, b, a).orderBy("person_id").collect()
-    assert [(r.game_id, r.person_id, r.points) for r in out] == [("g1", 1, 5), ("g1", 1, 5), ("g1", 2, None)]
+def test_union_batches_keeps_every_landing_and_fills_missing_fields(spark):
+    gid = "0022500000001"
+    old = payload([line(gid, "101", 1, 1, 2, points=10, starter_flag=1)], None)
+    new = payload([{"person_id": "101", "game_id": gid}], [line(gid, "102", 2, 1, 2)])
+    out = union_batches(payloads_df(spark, [(gid, old, at(23)), (gid, old, at(23)), (gid, new, at(24)), (gid, "{", at(25))]))
+    got = sorted(((r.person_id, r.side, r.points, r.starter_flag) for r in out.collect()), key=str)
+    assert got == [("101", "home", 10, 1), ("101", "home", 10, 1), ("101", "home", None, None), ("102", "away", 10, None)]

@@ -73,3 +73,37 @@ def test_stream_batches_record_their_mark(spark, scratch):
     table, rejects = _tables(spark, scratch)
     load_available(spark, landing, games, table, rejects, os.path.join(scratch, "ckpt"), LOADED_AT)
     assert list(table.member_marks().values()) == ["2025-10-25"]
+
+
+def test_rejected_games_are_decided_again(spark, scratch):
+    late, mended = "0022500000071", "0022500000072"
+    landing = os.path.join(scratch, "landing")
+    good = {g: payload([line(g, "11", 1, 1, 2)], None) for g in (late, mended)}
+    payloads_df(spark, [(late, good[late], at(23)), (mended, "{", at(23))]).write.parquet(os.path.join(landing, "day1"))
+    table, rejects = _tables(spark, scratch)
+    run = lambda games: load_available(spark, landing, games, table, rejects, os.path.join(scratch, "ckpt"), LOADED_AT)
+    games = games_df(spark, game_rows(mended, "2025-10-22"))
+    first = run(games)
+    assert first.added.count() == 0
+    assert sorted((r.game_id, r.reason) for r in rejects.read().collect()) == [(late, "unlisted"), (mended, "corrupt")]
+
+    payloads_df(spark, [(mended, good[mended], at(24))]).write.parquet(os.path.join(landing, "day2"))
+    second = run(games_df(spark, game_rows(mended, "2025-10-22") + game_rows(late, "2025-10-23")))
+    assert sorted(r.game_id for r in second.added.collect()) == [late, mended]
+    assert rejects.read().count() == 0
+
+
+def test_newest_landing_wins_for_any_files_per_batch(spark, scratch):
+    gid = "0022500000073"
+    landing = os.path.join(scratch, "landing")
+    for day, points in ((23, 1), (24, 9)):
+        lines = [line(gid, "11", 1, 1, 2, points=points), line(gid, "11", 1, 1, 2, points=50)]
+        payloads_df(spark, [(gid, payload(lines, None), at(day))]).write.parquet(os.path.join(landing, f"day{day}"))
+    for files in (None, 1):
+        own = os.path.join(scratch, f"files{files}")
+        table, rejects = _tables(spark, own)
+        out = load_available(
+            spark, landing, games_df(spark, game_rows(gid, "2025-10-22")), table, rejects, os.path.join(own, "ckpt"), LOADED_AT, max_files_per_trigger=files
+        )
+        assert [r.points for r in out.added.collect()] == [9]
+        assert [(r.game_id, r.person_id) for r in out.differing.collect()] == [(gid, 11)]
