@@ -15,6 +15,7 @@ rows are scored each. Without training documents all counts are 0.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark import TaskContext
@@ -116,9 +117,13 @@ def step(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np
     """One gradient step over some tokens, with a rate for each row by its past gradients."""
     error = -probabilities(weights, rows)
     error[np.arange(len(rows)), classes] += 1
-    order = np.argsort(rows, axis=None, kind="stable")
-    touched, starts = np.unique(rows.ravel()[order], return_index=True)
-    gradient = np.add.reduceat(error[order // rows.shape[1]], starts, axis=0)
+    # All tokens share the bias; the other features' rows fit 16 bits, which sort fastest.
+    hashed = rows[:, 1:].astype(np.int16).ravel()
+    order = np.argsort(hashed, kind="stable")
+    ordered = hashed[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    touched = np.append(0, ordered[starts])
+    gradient = np.vstack([error.sum(axis=0), np.add.reduceat(error[order // (rows.shape[1] - 1)], starts, axis=0)])
     squares[touched] += np.square(gradient).mean(axis=1)
     weights[touched] += STEP * gradient / np.sqrt(squares[touched] + 1)[:, None]
 
@@ -143,8 +148,8 @@ def train(docs: DataFrame, known: Vocabulary) -> np.ndarray:
         def learn(batches, shared=shared):
             known, start = shared.value
             own, squares, seen = start.copy(), np.zeros(ROWS, np.float32), 0
-            for row in batches:
-                _, rows, classes, _, _ = batch_tokens([row["text"]], known)
+            for texts in batched((row["text"] for row in batches), 32):
+                _, rows, classes, _, _ = batch_tokens(texts, known)
                 for at in range(0, len(rows), TOKENS_AT_ONCE):
                     step(own, squares, rows[at : at + TOKENS_AT_ONCE], classes[at : at + TOKENS_AT_ONCE])
                 seen += len(rows)
