@@ -64,7 +64,8 @@ def edit_similar(a: str, b: str) -> Column:
     longer = f"greatest(length({a}), length({b}))"
     part = "substring({}, cast(i as int) * {} + 1, {})"
     step = f"levenshtein({part.format(a, STRETCH, STRETCH)}, {part.format(b, STRETCH, STRETCH)}, cast({longer} div 5 as int))"
-    total = f"aggregate(sequence(0, ({longer} - 1) div {STRETCH}), 0L, (t, i) -> t + if({step} < 0, {longer}, {step}))"
+    steps = f"transform(sequence(0, ({longer} - 1) div {STRETCH}), i -> {step})"
+    total = f"aggregate({steps}, 0L, (t, d) -> t + if(d < 0, {longer}, d))"
     return F.expr(f"5 * {total} <= {longer}")
 
 
