@@ -67,33 +67,41 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
+    """Logarithms of each piece's frequency by language, and the languages written in each script."""
+
     languages: list[str]
-    pieces: dict[str, np.ndarray]
-    rare: np.ndarray
+    pieces: dict[str, int]
+    logs: np.ndarray  # a row for each piece, and a last one for all others
     written: dict[str, np.ndarray]
     known: dict[str, int] = field(default_factory=dict)
-    rows: list[np.ndarray] = field(default_factory=list)
-
-    def word(self, word: str) -> np.ndarray:
-        text = f"^{word}$"
-        total = np.sum([self.pieces.get(text[i : i + 3], self.rare) for i in range(len(text) - 2)], axis=0)
-        allowed = self.written.get(script(word[0]))
-        if allowed is not None and allowed.any():
-            total = np.where(allowed, total, -np.inf)
-        return np.maximum(total - total.max(), -FLOOR)
+    scores: np.ndarray | None = None
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """A row for each word: how far each language's score lies below the best one's."""
+        marked, rare, every = [f"^{w}$" for w in words], len(self.logs) - 1, np.ones(len(self.languages), bool)
+        rows = [self.pieces.get(m[i : i + 3], rare) for m in marked for i in range(len(m) - 2)]
+        total = np.add.reduceat(self.logs[rows], np.cumsum([0, *map(len, words[:-1])]), axis=0)
+        total[~np.array([self.written.get(script(w[0]), every) for w in words])] = -np.inf
+        return np.maximum(total - total.max(axis=1, keepdims=True), -FLOOR)
+
+    def remember(self, words: set[str]) -> None:
+        """Score the words that have no row in `scores` yet."""
+        if self.scores is None or len(self.known) > REMEMBERED_WORDS:
+            self.known, self.scores = {}, np.zeros((1024, len(self.languages)))
+        if new := [w for w in words if w not in self.known]:
+            start, end = len(self.known), len(self.known) + len(new)
+            if end > len(self.scores):
+                self.scores = np.resize(self.scores, (2 * end, len(self.languages)))
+            self.scores[start:end] = self.score_words(new)
+            self.known.update(zip(new, range(start, end), strict=True))
 
     def spans(self, text: bytes | None) -> list[tuple[int, int, str, int]]:
         """(first word, end, language, letters) of each span; words are runs of letters."""
         words = WORDS.findall((text or b"").decode().lower())
         if not words or not self.languages:
             return []
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.rows = {}, []
-        for w in words:
-            if w not in self.known:
-                self.known[w] = len(self.rows)
-                self.rows.append(self.word(w))
-        path = best_path(np.array([self.rows[self.known[w]] for w in words]))
+        self.remember(set(words))
+        path = best_path(self.scores[[self.known[w] for w in words]])
         cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(words)]
         sizes = np.cumsum([0, *map(len, words)])
         return [(a, b, self.languages[path[a]], int(sizes[b] - sizes[a])) for a, b in pairwise(cuts)]
@@ -120,7 +128,10 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     for text, row in zip(grid.index, seen, strict=True):
         name = script(text[1])
         written[name] = written.get(name, 0) + row
-    return LanguageModel(languages, dict(zip(grid.index, logs, strict=True)), np.log(0.5 / totals), {s: n >= 0.01 * seen.sum(axis=0) for s, n in written.items()})
+    allowed = {name: n >= 0.01 * seen.sum(axis=0) for name, n in written.items()}
+    return LanguageModel(
+        languages, {piece: i for i, piece in enumerate(grid.index)}, np.vstack([logs, np.log(0.5 / totals)]), {name: a for name, a in allowed.items() if a.any()}
+    )
 
 
 def identify(docs: DataFrame, keep: list[str], model: LanguageModel) -> DataFrame:
