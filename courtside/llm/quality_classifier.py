@@ -4,8 +4,8 @@ Random Fourier features stand in for a Gaussian kernel over a text's statistics.
 adds up its part of the normal equations, whose sum gives the ridge scores; isotonic regression on
 labelled documents kept apart turns scores into probabilities.
 
-It is fitted on at most FIT_DOCUMENTS documents of each label and scores all. A null or empty text
-has zero statistics. Null labels and labels without a document are left out; without any labels
+It is fitted on at most FIT_DOCUMENTS documents of each label, weighted so that the labels keep their
+real shares, and scores all. A null or empty text has zero statistics. Null labels and labels without a document are left out; without any labels
 every score is 0.
 """
 
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtside.llm.calibration import Calibration, labelled_sample
 from courtside.llm.quality_rules import text_counts
@@ -63,26 +64,39 @@ def table(values: list) -> np.ndarray:
     return np.array(values, float).reshape(-1, STATISTICS)
 
 
+def label_weights(labels: DataFrame) -> np.ndarray:
+    """How many labelled documents one of the sample stands for, by label (0 and 1)."""
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).filter("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"])
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    return np.array([max(1.0, counts.get(y, 0) / FIT_DOCUMENTS) for y in (0, 1)])
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on documents (doc_id, text) that have a label (doc_id, quality)."""
     sample = labelled_sample(docs, labels, "quality", FIT_DOCUMENTS)
     rows = stored(map_texts(sample, ["label", "aside"], "statistics array<double>", lambda: lambda texts: [[statistics(t) for t in texts]]), "statistics")
 
     aside = rows.filter("aside").toPandas()
-    known = table(aside["statistics"].tolist())
-    model = QualityModel(*((known.mean(axis=0), known.std(axis=0) + 1e-3) if len(known) else (np.zeros(STATISTICS), np.ones(STATISTICS))))
+    known, drawn = table(aside["statistics"].tolist()), aside["label"].to_numpy(int)
+    weights = label_weights(labels)
+    model = QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS))
+    if len(known):
+        weights /= weights[drawn].mean()
+        model.mean = np.average(known, axis=0, weights=weights[drawn])
+        model.scale = np.sqrt(np.average((known - model.mean) ** 2, axis=0, weights=weights[drawn])) + 1e-3
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
         for batch in batches:
             x = model.features(table(batch["statistics"].to_pylist()))
-            total += x.T @ np.column_stack([x, batch["label"].to_numpy()])
+            y = batch["label"].to_numpy()
+            total += (x * weights[y][:, None]).T @ np.column_stack([x, y])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
 
     parts = rows.filter("not aside").coalesce(PARTS).mapInArrow(add_up, "sums binary").collect()
     total = sum((np.frombuffer(p["sums"]).reshape(FEATURES + 1, FEATURES + 2) for p in parts), np.zeros((FEATURES + 1, FEATURES + 2)))
     model.weights = np.linalg.solve(total[:, :-1] + RIDGE * np.eye(FEATURES + 1), total[:, -1])
-    model.calibration = Calibration(model.features(known) @ model.weights, aside["label"].to_numpy())
+    model.calibration = Calibration(model.features(known) @ model.weights, drawn, dict(enumerate(weights.tolist())))
     return model
 
 

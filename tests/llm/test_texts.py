@@ -132,6 +132,18 @@ def test_toxicity_and_quality_on_held_out_texts(spark):
     assert quality_classifier.score_quality(docs, ["doc_id"], none).filter("quality != 0").count() == 0
 
 
+def test_quality_does_not_depend_on_the_size_of_the_sample(spark, monkeypatch):
+    """Texts that do not tell their label: five of six are good, so each is good with about that probability."""
+    docs = documents(spark, [prose(i, 40) for i in range(900)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 6 > 0).cast("int").alias("quality"))
+    means = []
+    for most in (20_000, 100):
+        monkeypatch.setattr(quality_classifier, "FIT_DOCUMENTS", most)
+        scored = quality_classifier.score_quality(docs, ["doc_id"], quality_classifier.fit_quality(docs, labels))
+        means.append(scored.agg(F.avg("quality")).first()[0])
+    assert abs(means[0] - 5 / 6) < 0.08 and abs(means[1] - means[0]) < 0.12, means
+
+
 def test_languages_and_spans(spark):
     letters = {"aa": "abcdef", "bb": "uvwxyz", "cc": "абвгде"}
     texts = [(prose(i, 40, letters[k]), k) for i in range(40) for k in letters]
