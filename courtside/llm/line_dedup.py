@@ -1,11 +1,11 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a table of documents.
 
 Lines are compared in lower case with other characters than letters and digits read as spaces.
-Equal lines fall together by hash. For nearly equal ones, each distinct line gets a SimHash of 60
-bits from its words; lines that agree in one of three blocks of 20 bits, and in most bits, are
-compared by edit distance and linked at a similarity of 0.8. Of each connected group of lines the
-first occurrence stays, by document id and place. Two lines that differ in at most two bits always
-share a block; lines further apart can be missed, the more so the shorter they are.
+Equal lines fall together by hash. Nearly equal ones are those with an edit similarity of 0.8. Lines
+are compared if they share three of their six longest words: long words are rare, so unrelated lines
+seldom do, while three changed words in a line of six or more distinct ones always leave three in
+common. Lines with more changes can be missed, such as those with a slip in every word. Of each
+connected group of lines the first occurrence stays, by document id and place.
 
 All steps are DataFrame operations. Lines of fewer than five words always stay. A null text stays
 null. Rows with the same id and text count as one document. An empty table gives an empty result.
@@ -13,6 +13,8 @@ null. Rows with the same id and text count as one document. An empty table gives
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,9 @@ from courtside.llm.links import similar_groups
 from courtside.llm.storage import stored
 
 MIN_WORDS = 5
-#: Words of at most this many letters are left out of a SimHash (but for a line's first word).
-#: Most of them are so common that they would make lines of one language alike.
-SHORT = 3
-BLOCKS = 3
-BLOCK_BITS = 20
-#: Bits of 60 in which similar lines may differ; unrelated lines differ in about 30.
-MOST_DIFFERENT = 14
+#: Lines are compared if they share SHARED of their WORDS longest words.
+WORDS = 6
+SHARED = 3
 #: Edit distances are taken over stretches of this many characters.
 STRETCH = 1000
 
@@ -40,19 +38,17 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """row, doc_id, place, line, size and mark of lines (row, doc_id, place, text) with enough words.
+def longest_words(text: str) -> Column:
+    """Hashes of a text's WORDS longest distinct words, the longest first, equally long ones by hash."""
+    rank = "shiftleft(-cast(least(length(w), 127) as bigint), 56) + (xxhash64(w) & 72057594037927935L)"
+    return F.expr(f"slice(array_sort(transform(array_distinct(split({text}, ' ')), w -> {rank})), 1, {WORDS})")
 
-    A word's hash adds 0 or 1 to each bit's counter. Four counters of 16 bits share one integer,
-    so a line needs 15 sums; beyond 65,535 words counters run over, which only blurs the SimHash.
-    """
-    words = lines.select(
-        "row", "doc_id", "place", F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.size(F.split("text", " ")).alias("words"), F.posexplode(F.split("text", " ")).alias("at", "word")
-    ).filter((F.col("words") >= MIN_WORDS) & ((F.length("word") > SHORT) | (F.col("at") == 0))).withColumn("h", F.xxhash64("word"))
-    sums = [F.expr(f"sum((shiftrightunsigned(h, {4 * j}) & 15L) * {1 + (1 << 15) + (1 << 30) + (1 << 45)}L & {1 + (1 << 16) + (1 << 32) + (1 << 48)}L)").alias(f"s{j}") for j in range(15)]
-    totals = words.groupBy("row", "doc_id", "place", "line", "size").agg(F.count("*").alias("n"), *sums)
-    bits = [f"if(2 * (shiftrightunsigned(s{j}, {16 * k}) & 65535L) > n, {1 << (4 * j + k)}L, 0L)" for j in range(15) for k in range(4)]
-    return totals.select("row", "doc_id", "place", "line", "size", F.expr(" + ".join(bits)).alias("mark"))
+
+def shared_keys(words: Column) -> Column:
+    """One key for every SHARED of the words; a line with fewer words has one key."""
+    chosen = combinations(range(WORDS), SHARED)
+    keys = F.array(*(F.when(F.size(words) > c[-1], F.xxhash64(*(F.get(words, F.lit(i)) for i in c))) for c in chosen))
+    return F.when(F.size(words) < SHARED, F.array(F.xxhash64(words))).otherwise(F.array_compact(keys))
 
 
 def edit_similar(a: str, b: str) -> Column:
@@ -72,12 +68,15 @@ def edit_similar(a: str, b: str) -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """row and places (an array) of the lines that repeat an earlier one."""
     lines = docs.select(row_key(docs).alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "text"))
-    marked = stored(with_simhash(lines.withColumn("text", normal("text"))), "lines")
+    lines = lines.withColumn("text", normal("text")).filter(F.size(F.split("text", " ")) >= MIN_WORDS)
+    marked = stored(lines.select("row", "doc_id", "place", F.xxhash64("text").alias("line"), F.length("text").alias("size"), longest_words("text").alias("words")), "lines")
 
     at = F.struct("doc_id", "row", "place")
-    distinct = stored(marked.groupBy("line").agg(F.min(at).alias("at"), F.max("size").alias("size"), F.max("mark").alias("mark")), "distinct-lines")
-    block = F.explode(F.array(*(F.expr(f"{j << BLOCK_BITS}L + (shiftrightunsigned(mark, {BLOCK_BITS * j}) & {(1 << BLOCK_BITS) - 1}L)") for j in range(BLOCKS))))
-    blocks = distinct.select(block.alias("key"), F.col("line").alias("id"), "size", F.lit(1).alias("need"), "mark")
+    distinct = stored(marked.groupBy("line").agg(F.min(at).alias("at"), F.max("size").alias("size"), F.first("words").alias("words")), "distinct-lines")
+    keys = distinct.select(F.explode(shared_keys(F.col("words"))).alias("key"), F.col("line").alias("id"), "size", F.lit(1).alias("need"))
+    # Most keys belong to one line only; they are dropped before whole rows are shuffled.
+    repeated = broadcast_if_small(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"))
+    blocks = keys.join(repeated, "key", "left_semi")
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
@@ -88,8 +87,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         a, b = (texts.withColumnsRenamed({"line": i, "text": f"text_{i}"}) for i in ("a", "b"))
         return pairs.join(a, "a").join(b, "b").filter(edit_similar("text_a", "text_b")).select("a", "b")
 
-    alike = F.bit_count(F.col("one.mark").bitwiseXOR(F.col("other.mark"))) <= MOST_DIFFERENT
-    groups = similar_groups(blocks, verify, fits=alike)
+    groups = similar_groups(blocks, verify)
     named = marked.join(groups, F.col("line") == F.col("id"), "left").select("row", "place", at.alias("at"), F.coalesce("component", "line").alias("group"))
     firsts = named.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     return named.join(firsts, "group").filter("at != first").groupBy("row").agg(F.collect_set("place").alias("places"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.storage import stored
@@ -54,21 +54,18 @@ def similar_groups(
     blocks: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
     compare: Callable[[DataFrame], DataFrame] | None = None,
-    fits: Column | None = None,
 ) -> DataFrame:
     """Components (id, component) of the similar items of a blocking table.
 
     `verify` gets distinct candidate pairs (a, b) and returns the similar ones. Items without a
     similar one are left out. `compare`, if given, does the second part: it gets rows (group, id,
     component), where items that share a key are in one group, and returns links (a, b) between
-    similar items of different components. It need not return all links of a group. `fits` is a
-    cheap condition on one.x and other.x, where x is any column of the table besides the key.
+    similar items of different components. It need not return all links of a group.
     """
-    fits = F.lit(True) if fits is None else fits
     item = F.struct("id", *(c for c in blocks.columns if c not in ("key", "id")))
     leaders = blocks.groupBy("key").agg(F.count("*").alias("n"), F.min(item).alias("one")).filter("n > 1").drop("n")
     blocks = stored(blocks.select("key", item.alias("other")).join(leaders, "key"), "blocks")
-    links = stored(verify(_candidates(blocks.filter("other.id != one.id").filter(fits))), "links")
+    links = stored(verify(_candidates(blocks.filter("other.id != one.id"))), "links")
     component = F.coalesce("component", "id").alias("component")
     named = blocks.withColumn("id", F.col("other.id")).join(connected(links), "id", "left").select("id", "key", "other", "one", component)
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
@@ -77,7 +74,7 @@ def similar_groups(
         more = compare(rest.select(F.col("one.id").alias("group"), "id", "component").distinct())
     else:
         ones = rest.select("key", F.col("other").alias("one"), F.col("component").alias("lower"))
-        more = verify(_candidates(ones.join(rest.drop("one"), "key").filter("lower < component").filter(fits)))
+        more = verify(_candidates(ones.join(rest.drop("one"), "key").filter("lower < component")))
     return connected(links.unionByName(more))
 
 

@@ -111,7 +111,30 @@ def test_repeated_lines_go_once(spark):
     found = {r.doc_id: r for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
     assert found[0].text == texts[0] and found[1].text == f"new {other}\nshort one"
     assert found[1].n_removed == 1 and found[6].text is None and found[4].text == "" and found[1].n_words == "own"
-    assert found[2].text.startswith(long) and found[3].text in ("", texts[3])
+    assert found[2].text.startswith(long) and found[3].text == ""
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_nearly_equal_lines_are_found(spark):
+    """Lines with up to a fifth of their words replaced, against their edit distances."""
+    draw, texts = random.Random(4), []
+    for i in range(300):
+        words = prose(i, draw.randint(5, 40), "abcdefghijklmnop").split()
+        texts.append(" ".join(words))
+        for j in draw.sample(range(len(words)), draw.randint(1, max(1, len(words) // 5))):
+            words[j] = prose(1000 + 50 * i + j, 1, "abcdefghijklmnop")
+        texts.append(" ".join(words))
+    near = {i + 1 for i in range(0, 600, 2) if 5 * distance(texts[i], texts[i + 1]) <= max(len(texts[i]), len(texts[i + 1]))}
+    found = {r.doc_id for r in line_dedup.dedup_lines(documents(spark, texts)).filter("n_removed = 1").collect()}
+    assert len(near) > 200 and found <= near and len(found) >= 0.95 * len(near), (len(found), len(near))
 
 
 def test_toxicity_and_quality_on_held_out_texts(spark):
