@@ -26,7 +26,7 @@ MIN_WORDS = 5
 #: Lines are compared if they share SHARED of their WORDS longest words.
 WORDS = 6
 SHARED = 3
-#: Edit distances are taken over stretches of this many characters.
+#: Longer texts are first compared in stretches of this many characters.
 STRETCH = 1000
 
 
@@ -54,15 +54,21 @@ def shared_keys(words: Column) -> Column:
 def edit_similar(a: str, b: str) -> Column:
     """Whether the edit distance is at most a fifth of the longer text.
 
-    Distances of the texts' stretches are added up; that is exact for texts of one stretch and
-    never too low for longer ones.
+    The work for whole texts grows with the square of their length. Distances of stretches added up
+    are never too low and take less, so long texts that are similar by their stretches, counted from
+    the start or from the end, are not compared as wholes.
     """
     longer = f"greatest(length({a}), length({b}))"
-    part = "substring({}, cast(i as int) * {} + 1, {})"
-    step = f"levenshtein({part.format(a, STRETCH, STRETCH)}, {part.format(b, STRETCH, STRETCH)}, cast({longer} div 5 as int))"
-    steps = f"transform(sequence(0, ({longer} - 1) div {STRETCH}), i -> {step})"
-    total = f"aggregate({steps}, 0L, (t, d) -> t + if(d < 0, {longer}, d))"
-    return F.expr(f"5 * {total} <= {longer}")
+
+    def by_stretches(a: str, b: str) -> str:
+        part = "substring({}, cast(i as int) * {} + 1, {})"
+        step = f"levenshtein({part.format(a, STRETCH, STRETCH)}, {part.format(b, STRETCH, STRETCH)}, cast({longer} div 5 as int))"
+        steps = f"transform(sequence(0, ({longer} - 1) div {STRETCH}), i -> {step})"
+        return f"5 * aggregate({steps}, 0L, (t, d) -> t + if(d < 0, {longer}, d)) <= {longer}"
+
+    whole = f"levenshtein({a}, {b}, cast({longer} div 5 as int)) >= 0"
+    in_parts = f"{by_stretches(a, b)} or {by_stretches(f'reverse({a})', f'reverse({b})')}"
+    return F.expr(f"if({longer} > {STRETCH}, {in_parts} or {whole}, {whole})")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

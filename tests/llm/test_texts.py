@@ -137,6 +137,14 @@ def test_nearly_equal_lines_are_found(spark):
     assert len(near) > 200 and found <= near and len(found) >= 0.95 * len(near), (len(found), len(near))
 
 
+def test_text_put_in_front_of_a_long_line(spark):
+    long = prose(1, 2000)
+    texts = [long, f"{prose(2, 30)} {long} {prose(4, 30)}", f"{prose(3, 600)} {long}"]
+    assert [len(t) > 1.25 * len(long) for t in texts] == [False, False, True]
+    found = {r.doc_id: r.n_removed for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert found == {0: 0, 1: 1, 2: 0}
+
+
 def test_toxicity_and_quality_on_held_out_texts(spark):
     """The marked words are made up for this test."""
     texts = [prose(i, 60) + (f" zzqu{'abcdefgh'[i % 8]} zzqui" if i % 3 == 0 else "") for i in range(240)] + ODD
