@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, language_id, language_model, line_dedup, ngram_join, packing, quality_classifier, quality_rules, search_index, toxicity
+from courtside.llm import bpe, language_id, language_model, line_dedup, ngram_join, packing, quality_classifier, quality_rules, search_index, token_files, toxicity
 from courtside.llm.calibration import fold
+from courtside.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -89,3 +90,10 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match best, for every document whose id is divisible by 20."""
     docs = table(spark, folder, "documents")
     return search_index.search(docs, docs.filter("doc_id % 20 = 0"))
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The place, length and checksum of every document's ids, read back from newly written token files."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), path, tokenizer_file(), end_id=2)
+    return token_files.read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
