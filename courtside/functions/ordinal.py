@@ -23,11 +23,12 @@ def sequential_index(
     order: list[Column],
     name: str = "ordinal",
     group: list[str] | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add `name`: 1, 2, ... in `order`, restarting within each `group` key.
 
     `order` must make the order total within a group (end it with a unique key), otherwise
-    tied rows may be numbered either way.
+    tied rows may be numbered either way. `kind` is the type of the numbers.
     """
     checkpoint_root(df.sparkSession)
     group = list(group or [])
@@ -54,5 +55,5 @@ def sequential_index(
     for i, g in enumerate(group):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{i}"))
     joined = numbered.join(offsets, cond, "inner")
-    ordinal = (F.col("_seq_before") + F.col("_seq_pos") - F.col("_seq_first") + F.lit(1)).cast("int")
+    ordinal = (F.col("_seq_before") + F.col("_seq_pos") - F.col("_seq_first") + F.lit(1)).cast(kind)
     return joined.select(*df.columns, ordinal.alias(name))
