@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.columns import whole_number_id
+from courtside.functions.sizing import broadcast_if_small
 from courtside.schema import (
     BOX_SCORE_LINE_SCHEMA,
     GAME_LOG_COLUMNS,
@@ -32,21 +33,28 @@ def pending_box_scores(payloads: DataFrame, games: DataFrame) -> DataFrame:
 def newest_landings(payloads: DataFrame) -> DataFrame:
     """One row per game_id: landings, first_landed_at, and the newest landing's time and text.
 
-    A single grouped pass with map-side partial aggregation: a game that landed many times
-    sends one partial row per partition to the shuffle.
+    The newest time is found on ids and times alone. Payload texts are then read for the rows of that
+    time, and are compared only where a game landed several times at once.
     """
-    agg = payloads.groupBy("game_id").agg(
-        F.count(F.lit(1)).alias("landings"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max(F.struct("landed_at", "payload")).alias("_newest"),
-    )
-    return agg.select(
-        "game_id",
-        "landings",
-        "first_landed_at",
-        F.col("_newest.landed_at").alias("landed_at"),
-        F.col("_newest.payload").alias("payload"),
+    times = payloads.groupBy("game_id", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    newest = broadcast_if_small(
+        times.groupBy("game_id").agg(
+            F.sum("n").alias("landings"), F.min("landed_at").alias("first_landed_at"), F.max(F.struct("landed_at", "n")).alias("last")
+        ).select("game_id", "landings", "first_landed_at", "last.landed_at", F.col("last.n").alias("ties"))
     )
+    columns = ["game_id", "landings", "first_landed_at", "landed_at"]
+
+    def texts(found: DataFrame) -> DataFrame:
+        # The narrow side is the one kept in memory, so payloads are never sorted for the join.
+        on = (F.col("p.game_id") == F.col("n.game_id")) & F.col("p.landed_at").eqNullSafe(F.col("n.landed_at"))
+        rows = payloads.alias("p").join(found.hint("shuffle_hash").alias("n"), on)
+        return rows.select(*(F.col(f"n.{c}") for c in columns), "p.payload")
+
+    single = texts(newest.filter("ties = 1"))
+    tied = newest.filter("ties > 1")
+    if tied.isEmpty():
+        return single
+    return single.unionByName(texts(tied).groupBy(*columns).agg(F.max("payload").alias("payload")))
 
 
 def decode(newest: DataFrame) -> DataFrame:
@@ -86,12 +94,12 @@ def typed_field(line: str, field: T.StructField) -> Column:
     return F.when(number == F.floor(number), number).try_cast(field.dataType).alias(field.name)
 
 
-def flatten_box_scores(decoded: DataFrame, keep: tuple[str, ...] = (), more: tuple[T.StructField, ...] = ()) -> DataFrame:
+def flatten_box_scores(decoded: DataFrame, keep: tuple[str, ...] = (), more: tuple[T.StructField, ...] = (), every_game: bool = False) -> DataFrame:
     """Stack both sides' player lines of every parsed payload; a NULL or empty side adds none.
 
     Nothing is filtered here: team totals and repeated lines stay. `keep` names columns of the
     payload rows to carry along (`place` is the line's place, home side first), `more` further
-    fields of the lines.
+    fields of the lines. With `every_game`, a payload without lines has one row without a side.
     """
     def tagged(field: str, side: str):
         return F.transform(F.col(field), lambda e: F.struct(F.lit(side).alias("side"), e.alias("text")))
@@ -99,7 +107,10 @@ def flatten_box_scores(decoded: DataFrame, keep: tuple[str, ...] = (), more: tup
     fields = [*BOX_SCORE_LINE_SCHEMA.fields, *more]
     texts = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
     lines = F.flatten(F.array_compact(F.array(tagged(HOME, "home"), tagged(AWAY, "away"))))
-    rows = decoded.filter(F.col("parsed")).select("*", F.posexplode(lines).alias("place", "_l"))
+    if every_game:
+        rows = decoded.select("*", F.posexplode_outer(F.when(F.col("parsed"), lines)).alias("place", "_l"))
+    else:
+        rows = decoded.filter(F.col("parsed")).select("*", F.posexplode(lines).alias("place", "_l"))
     return rows.withColumn("_line", F.from_json("_l.text", texts)).select(
         F.col("game_id").alias("requested_game_id"), *keep, F.col("_l.side").alias("side"), *[typed_field("_line", f) for f in fields]
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from courtside.operators.decode import newest_landings
 from courtside.schema import GAME_LOG_SCHEMA
 from courtside.sources.table import SnapshotTable
 from courtside.streaming.available import REJECT_SCHEMA, load_available
@@ -107,3 +108,24 @@ def test_newest_landing_wins_for_any_files_per_batch(spark, scratch):
         )
         assert [r.points for r in out.added.collect()] == [9]
         assert [(r.game_id, r.person_id) for r in out.differing.collect()] == [(gid, 11)]
+
+
+def test_equal_landing_times_are_settled_by_payload_text(spark, scratch):
+    """Two games landed at once, and each payload has a line of the first game's player."""
+    low, high = "0022500000080", "0022500000081"
+    first = payload([line(low, "11", 1, 1, 2, points=1)], None, meta={"version": 9})
+    other = payload([line(low, "11", 1, 1, 2, points=2)], None, meta={"version": 1})
+    assert first > other
+    landing = os.path.join(scratch, "landing")
+    payloads_df(spark, [(low, first, at(23)), (high, other, at(23)), (high, "{}", at(22))]).write.parquet(landing)
+    table, rejects = _tables(spark, scratch)
+    games = games_df(spark, game_rows(low, "2025-10-22") + game_rows(high, "2025-10-22"))
+    out = load_available(spark, landing, games, table, rejects, os.path.join(scratch, "ckpt"), LOADED_AT)
+    assert [(r.game_id, r.points) for r in out.added.collect()] == [(low, 1)]
+    assert [(r.game_id, r.person_id) for r in out.differing.collect()] == [(low, 11)]
+
+
+def test_payload_texts_are_compared_only_among_ties(spark):
+    rows = [("a", "x", at(1)), ("a", "y", at(2)), ("b", "1", at(2)), ("b", "2", at(2)), ("b", "9", at(1)), ("c", None, at(3)), ("d", "z", at(1)), ("d", "z", at(1))]
+    found = newest_landings(payloads_df(spark, rows)).collect()
+    assert sorted((r.game_id, r.landings, r.payload) for r in found) == [("a", 2, "y"), ("b", 3, "2"), ("c", 1, None), ("d", 2, "z")]
