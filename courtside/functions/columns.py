@@ -32,11 +32,6 @@ def season_label(d: str | Column) -> Column:
     return F.when(d.isNotNull(), F.format_string("%d-%02d", y, F.pmod(y + 1, F.lit(100))))
 
 
-def season_id(label: str | Column) -> Column:
-    """Listing season id ('2' and the start year) of a season label."""
-    return F.concat(F.lit("2"), F.substring(_col(label), 1, 4))
-
-
 def minutes_seconds(minutes: str | Column) -> Column:
     """Played time in whole seconds (60 * m + s), or NULL when the text is not 'M:SS'.
 

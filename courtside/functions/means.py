@@ -51,15 +51,6 @@ def stat_sums() -> list[Column]:
     return out
 
 
-def stat_resums() -> list[Column]:
-    """Aggregate expressions that add up sums already produced by stat_sums or stat_terms."""
-    out = []
-    for s in STAT_COLS:
-        out.append(F.sum(_sum_name(s)).alias(_sum_name(s)))
-        out.append(F.sum(_count_name(s)).alias(_count_name(s)))
-    return out
-
-
 def sum_columns() -> list[str]:
     return [c for s in STAT_COLS for c in (_sum_name(s), _count_name(s))]
 

@@ -25,3 +25,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     stored = df.checkpoint(eager=True)
     small = stored.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(stored) if small else stored
+
+
+def join_common_keys(rows: DataFrame, lookup: DataFrame, keys: list[str], count: str, common: int = 100_000) -> DataFrame:
+    """Inner join of `rows` with a lookup that has one row for each key, when some keys are very common.
+
+    The lookup's column `count` says how many rows have the key. Keys of more than `common` rows are
+    few, at most one for each `common` rows, so they are broadcast and their rows stay where they are.
+    """
+    often = F.broadcast(lookup.filter(F.col(count) > common))
+    seldom = lookup.filter(F.col(count) <= common)
+    others = rows.join(F.broadcast(lookup.filter(F.col(count) > common).select(*keys)), keys, "left_anti")
+    return rows.join(often, keys).unionByName(others.join(seldom, keys))

@@ -15,7 +15,7 @@ from courtside.functions.columns import (
     season_label as season_label_col,
     search_name as search_name_col,
 )
-from courtside.operators import averages, gamelog, matchups, report
+from courtside.operators import averages, form, gamelog, matchups, report
 from courtside.schema import DEFAULT_SINCE
 from courtside.sources.landing import read_game_logs, scan_game_logs as scan, table_path
 
@@ -158,3 +158,17 @@ def search_name(spark: SparkSession, folder: str) -> DataFrame:
 def default_position(spark: SparkSession, folder: str) -> DataFrame:
     return game_logs(spark, folder).select("game_id", "person_id", default_position_col().alias("position"))
 
+
+def player_trends(spark: SparkSession, folder: str, *, n: int = 5) -> DataFrame:
+    """Each player's means over the last n games, at every game of the stored history."""
+    return form.player_trends(game_logs(spark, folder), n)
+
+
+def league_player_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's season totals of the 20 stats, ranked within the league."""
+    return form.league_player_totals(game_logs(spark, folder))
+
+
+def teammate_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """How each player does with and without each teammate, per season and team."""
+    return form.teammate_splits(game_logs(spark, folder))

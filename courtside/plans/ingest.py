@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import decode as dec
 from courtside.operators import listing as lst
+from courtside.operators import teams
 from courtside.operators.validate import key_conflicts as key_conflicts_op
 from courtside.operators.validate import length_violations
 from courtside.plans import loading
@@ -151,3 +152,18 @@ def approx_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_landings(spark: SparkSession, folder: str, *, league: str = MAIN_LEAGUE) -> DataFrame:
     return loading.late_landings(_games(spark, folder), _payloads(spark, folder), _logs(spark, folder), league)
+
+
+def team_game_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each side's summed player lines, and how many stats its total line contradicts."""
+    return teams.team_game_totals(flatten_box_scores(spark, folder))
+
+
+def stat_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contradicted stat with its sum and the stated value."""
+    return teams.stat_differences(flatten_box_scores(spark, folder))
+
+
+def season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins, losses, points and position of every team, per league and season."""
+    return teams.season_standings(team_game_totals(spark, folder), _games(spark, folder))
