@@ -46,6 +46,8 @@ def connected(links: DataFrame) -> DataFrame:
     )
 
 
+#: With a `compare` function, keys of more items than this are left to it.
+FEW_ITEMS = 32
 #: Least ratio of two similar items' sizes, in hundredths.
 PERCENT = 80
 
@@ -58,9 +60,10 @@ def similar_groups(
     """Components (id, component) of the similar items of a blocking table.
 
     `verify` gets distinct candidate pairs (a, b) and returns the similar ones. Items without a
-    similar one are left out. `compare`, if given, does the second part: it gets rows (group, id,
-    component), where items that share a key are in one group, and returns links (a, b) between
-    similar items of different components. It need not return all links of a group.
+    similar one are left out. `compare`, if given, does the second part for keys of many items: it gets
+    rows (group, id, component), where items that share such a key are in one group, and returns links
+    (a, b) between similar items of different components. It need not return all links of a group. A
+    pair of items that it does not see shares keys of few items only, so these are all its common keys.
     """
     item = F.struct("id", *(c for c in blocks.columns if c not in ("key", "id")))
     leaders = blocks.groupBy("key").agg(F.count("*").alias("n"), F.min(item).alias("one")).filter("n > 1").drop("n")
@@ -68,13 +71,14 @@ def similar_groups(
     links = stored(verify(_candidates(blocks.filter("other.id != one.id"))), "links")
     component = F.coalesce("component", "id").alias("component")
     named = blocks.withColumn("id", F.col("other.id")).join(connected(links), "id", "left").select("id", "key", "other", "one", component)
-    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("items")).filter("low < high").select("key", "items")
     rest = stored(named.join(mixed, "key"), "blocks")
+    few = rest.filter(F.col("items") <= FEW_ITEMS) if compare else rest
+    ones = few.select("key", F.col("other").alias("one"), F.col("component").alias("lower"))
+    more = verify(_candidates(ones.join(few.drop("one"), "key").filter("lower < component")))
     if compare:
-        more = compare(rest.select(F.col("one.id").alias("group"), "id", "component").distinct())
-    else:
-        ones = rest.select("key", F.col("other").alias("one"), F.col("component").alias("lower"))
-        more = verify(_candidates(ones.join(rest.drop("one"), "key").filter("lower < component")))
+        many = rest.filter(F.col("items") > FEW_ITEMS)
+        more = more.unionByName(compare(many.select(F.col("one.id").alias("group"), "id", "component").distinct()))
     return connected(links.unionByName(more))
 
 

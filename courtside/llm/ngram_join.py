@@ -185,4 +185,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = similar_groups(blocks, lambda pairs: similar_pairs(pairs, docs), lambda rows: compare_groups(rows, docs))
 
     named = equal.join(groups, F.col("first_id") == F.col("id"), "left").select("signature", F.coalesce("component", "first_id").alias("component_id"))
-    return sets.join(named, "signature", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(named, "signature", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
