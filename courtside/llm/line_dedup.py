@@ -66,7 +66,8 @@ def edit_similar(a: str, b: str) -> Column:
         steps = f"transform(sequence(0, ({longer} - 1) div {STRETCH}), i -> {step})"
         return f"5 * aggregate({steps}, 0L, (t, d) -> t + if(d < 0, {longer}, d)) <= {longer}"
 
-    whole = f"levenshtein({a}, {b}, cast({longer} div 5 as int)) >= 0"
+    # Most similar lines differ in little, which takes a fraction of the time to see.
+    whole = f"(levenshtein({a}, {b}, cast({longer} div 25 as int)) >= 0 or levenshtein({a}, {b}, cast({longer} div 5 as int)) >= 0)"
     in_parts = f"{by_stretches(a, b)} or {by_stretches(f'reverse({a})', f'reverse({b})')}"
     return F.expr(f"if({longer} > {STRETCH}, {in_parts} or {whole}, {whole})")
 
@@ -79,7 +80,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     at = F.struct("doc_id", "row", "place")
     distinct = stored(marked.groupBy("line").agg(F.min(at).alias("at"), F.max("size").alias("size"), F.first("words").alias("words")), "distinct-lines")
-    keys = distinct.select(F.explode(shared_keys(F.col("words"))).alias("key"), F.col("line").alias("id"), "size", F.lit(1).alias("need"))
+    # A word that only one line has can be in no shared key. Most long words are of that kind.
+    words = distinct.select("line", "size", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
+    common = broadcast_if_small(words.groupBy("word").agg(F.count("*").alias("lines")).filter("lines > 1").select("word"))
+    shared = words.join(common, "word", "left_semi")
+    left = shared.groupBy("line", "size", "n_words").agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]).alias("words"))
+    left = left.filter(F.size("words") >= F.least("n_words", F.lit(SHARED)))
+    keys = left.select(F.explode(shared_keys(F.col("words"))).alias("key"), F.col("line").alias("id"), "size", F.lit(1).alias("need"))
     # Most keys belong to one line only; they are dropped before whole rows are shuffled.
     repeated = broadcast_if_small(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"))
     blocks = keys.join(repeated, "key", "left_semi")
@@ -104,8 +111,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     Columns of these two names are replaced.
     """
-    removed = broadcast_if_small(repeated_lines(docs).withColumnRenamed("row", "removed_row"), 200_000)
-    joined = docs.drop("n_lines", "n_removed").join(removed, row_key(docs) == F.col("removed_row"), "left")
+    removed = broadcast_if_small(repeated_lines(docs), 200_000)
+    own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    whole = docs.select(row_key(docs).alias("row"), "text", F.struct(*(F.col(f"`{c}`") for c in own)).alias("document"))
+    joined = whole.join(removed, "row", "left")
     kept = F.expr("if(places is null, text, array_join(filter(split(text, '\n'), (line, i) -> not array_contains(places, i)), '\n'))")
     counts = {"n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)), "n_removed": F.coalesce(F.size("places"), F.lit(0))}
-    return joined.withColumns(counts).withColumn("text", kept).drop("removed_row", "places")
+    columns = [kept.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in own]
+    return joined.select(*columns, *(c.alias(name) for name, c in counts.items()))
