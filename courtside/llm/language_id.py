@@ -6,6 +6,7 @@ penalty for each switch, labels spans of one language. The text's language is th
 
 The scores are learnt from at most FIT_DOCUMENTS documents of each language. A null text, or one
 without letters, has no spans and the language "und". Without labelled documents every text is "und".
+Repeated rows are labelled each, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     best = int(scores.sum(axis=0).argmax())
     gain = np.cumsum(scores - scores[:, [best]], axis=0)
     low = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gain[:-1]]), axis=0)
-    if (gain - low).max() <= switch:  # no stretch of words is worth a switch
+    if (gain - low).max() <= switch and gain.max() + (gain[-1] - low).max() <= switch:
+        # No stretch is worth a switch, and no two languages that share the text are worth the one between them.
         return np.full(len(scores), best)
     came = np.empty(scores.shape, np.int16)
     total, stay = np.zeros(scores.shape[1]), np.arange(scores.shape[1])
@@ -111,6 +113,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn from documents (doc_id, text, lang); those with a null lang are left out."""
     known = docs.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return LanguageModel([], {}, np.zeros((1, 0)), {})
     share = F.lit(0.0)
     for language, n in counts.items():
         share = F.when(F.col("lang") == language, min(1.0, FIT_DOCUMENTS / n)).otherwise(share)

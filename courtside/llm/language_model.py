@@ -157,6 +157,8 @@ def train(docs: DataFrame, known: Vocabulary) -> np.ndarray:
             yield own * np.float32(seen), seen
 
         part = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit("turn")), F.lit(ROUNDS)) == turn).select(F.col("text").cast("binary").alias("text"))
+        if not part.rdd.getNumPartitions():
+            continue
         total, seen = part.rdd.mapPartitions(learn).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
         weights = total / np.float32(seen) if seen else weights
     return weights

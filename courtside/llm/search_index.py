@@ -64,7 +64,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids.append(doc_id.as_py())
                 texts.append(word_hashes(text.as_py(), lower=True))
-                size += len(texts[-1])
+                size += len(texts[-1]) + 1  # a document counts even without words
                 if size >= SHARD_TOKENS:
                     yield shard(number, ids, texts)
                     number, ids, texts, size = number + 1, [], [], 0
@@ -101,7 +101,8 @@ class Shard:
     """A shard's postings with their BM25 contributions, before the terms' weights."""
 
     def __init__(self, row: dict[str, pa.Scalar], mean_length: float):
-        self.ids = row["doc_ids"].values.fill_null(-1).to_numpy()
+        ids = row["doc_ids"].values
+        self.ids, self.named = ids.fill_null(0).to_numpy(), np.array(ids.is_valid())
         self.terms = row["terms"].values.to_numpy().view(np.uint64)
         documents = row["documents"].values.to_numpy()
         self.starts = np.concatenate([[0], np.cumsum(documents)]).astype(np.int64)
@@ -148,7 +149,7 @@ class Shard:
         places, place = ranges(self.doc_starts, found)
         scores = np.bincount(place, self.doc_values[places] * self.weights[self.doc_terms[places]], len(found))
         self.weights[at] = 0
-        top = np.lexsort((self.ids[found], -scores))[:k]
+        top = np.lexsort((self.ids[found], self.named[found], -scores))[:k]
         return found[top], scores[top]
 
 
@@ -173,8 +174,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 ids, terms, weights = (asked.field(name) for name in ("query_id", "term", "weight"))
                 texts = [(t.values.to_numpy().view(np.uint64), w.values.to_numpy()) for t, w in zip(terms, weights, strict=True)]
                 found, scores = zip(*shard.search(texts, k), strict=True)
-                doc_ids = shard.ids[np.concatenate(found)]
-                columns = [np.repeat(ids.to_numpy(), [len(f) for f in found]), pa.array(doc_ids, mask=doc_ids < 0), np.concatenate(scores)]
+                doc = np.concatenate(found)
+                columns = [np.repeat(ids.to_numpy(), [len(f) for f in found]), pa.array(shard.ids[doc], mask=~shard.named[doc]), np.concatenate(scores)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "doc_id", "score"])
 
     # Every shard meets every block of queries; both are read where they are needed, not shuffled.

@@ -43,3 +43,9 @@ def test_whole_texts_are_searched_as_by_scoring_everything(spark, monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert search_index.search(docs, docs).count() == 0
+
+
+def test_ids_of_any_kind_come_back_in_order_of_ties(spark):
+    docs = spark.createDataFrame([(-7, "red fox"), (None, "red fox"), (0, "red fox"), (20, "red fox jumps"), (3, "blue"), (4, "")], "doc_id long, text string").repartition(2)
+    rows = search_index.search(docs, docs.filter("doc_id = 20")).collect()
+    assert [r.doc_id for r in sorted(rows, key=lambda r: r["rank"])] == [20, None, -7, 0]

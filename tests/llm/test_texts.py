@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from itertools import product
 from math import log10
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtside.llm import bpe, language_id, language_model, line_dedup, ngram_join, packing, quality_classifier, quality_rules, toxicity
+from courtside.llm import bpe, language_id, language_model, line_dedup, links, ngram_join, packing, quality_classifier, quality_rules, toxicity
 from courtside.llm.calibration import Calibration
 from courtside.llm.text import window_hashes, word_hashes
 
@@ -88,8 +89,10 @@ def near_copies():
     return [*texts, *(prose(i, 50) for i in range(200, 220)), *ODD, *ODD]
 
 
-def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("few", [2, 32])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, few):
     monkeypatch.setattr(ngram_join, "PART", 10)
+    monkeypatch.setattr(links, "FEW_ITEMS", few)
     texts = near_copies()
     sets = []
     for t in texts:
@@ -190,13 +193,36 @@ def test_languages_and_spans(spark):
 
 def test_viterbi_path_is_the_best_one():
     draw = np.random.default_rng(1)
-    for _ in range(20):
-        scores = draw.normal(0, 3, (6, 2))
-        paths = [[p >> i & 1 for i in range(6)] for p in range(64)]
+    for n in (2, 3, 4) * 10:
+        scores = draw.normal(0, 3, (6, n))
+        paths = list(product(range(n), repeat=6))
         value = lambda path: scores[range(6), path].sum() - 2.0 * np.count_nonzero(np.diff(path))
         assert abs(value(language_id.best_path(scores, 2.0)) - max(map(value, paths))) < 1e-9
 
 
+def test_two_languages_that_share_a_text():
+    """The third language comes second everywhere, so it has the best total without being right anywhere."""
+    scores = np.array([[0.0, -1, -6]] * 10 + [[-6.0, -1, 0]] * 10)
+    assert language_id.best_path(scores, 12.0).tolist() == [0] * 10 + [2] * 10
+
+
+def test_tables_without_rows_or_labels(spark):
+    docs = documents(spark, ["one two three", None])
+    none = docs.limit(0)
+    model = language_id.fit_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert [r.language for r in language_id.identify(docs, ["doc_id"], model).collect()] == ["und", "und"]
+    assert language_model.score(none, ["doc_id"], F.lit(True)).count() == 0
+    assert line_dedup.dedup_lines(none).count() == 0 and ngram_join.near_duplicates(none).count() == 0
+    assert language_id.identify(none, ["doc_id"], language_id.fit_languages(none.withColumn("lang", F.lit("aa")))).count() == 0
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    line = prose(1, 20)
+    docs = documents(spark, [line, f"{line}\nnew"]).withColumns({"places": F.lit(1), "row": F.lit(2), "document": F.lit(3), "a.b": F.lit(4)})
+    found = sorted(line_dedup.dedup_lines(docs).collect(), key=lambda r: r.doc_id)
+    assert [tuple(r) for r in found] == [(0, line, "own", 1, 2, 3, 4, 1, 0), (1, "new", "own", 1, 2, 3, 4, 2, 1)]
+
+
 def test_language_model_scores(spark):
     texts = [("the cat sat on " if i % 2 else "le chat dort sur ") * 20 + prose(i, 5) for i in range(120)] + ODD
     docs = documents(spark, texts)
