@@ -1,4 +1,4 @@
-"""Players over time and next to each other: recent form, season totals with league ranks, and teammates."""
+"""Players over time and next to each other: recent form, stays at teams, season totals with league ranks, and teammates."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import minutes_seconds, season_label
-from courtside.functions.means import mean_stat, stat_terms, sum_columns
+from courtside.functions.means import mean_stat, stat_means, stat_terms, sum_columns
 from courtside.functions.ordinal import sequential_index
 from courtside.functions.sizing import join_common_keys
 from courtside.operators.gamelog import with_game_rank
@@ -17,17 +17,22 @@ from courtside.session import checkpoint_root
 BLOCK_GAMES = 1000
 
 
-def player_trends(logs: DataFrame, n: int = LAST_N) -> DataFrame:
-    """At every dated game of every player, the means over that game and the up to n - 1 before it.
+def _in_blocks(ranked: DataFrame, before: int) -> DataFrame:
+    """Rows with a game_rank, cut into blocks of each player's games, so that a player with very many
+    rows is no single task's work.
 
-    A player's games are cut into blocks by their rank, so a player with very many rows is no single
-    task's work. The n - 1 games before a block are copied into it, since its first means need them.
+    The newest games are in block 0. Each block also gets copies of the `before` games just before its
+    first one; in a copy, block differs from own_block.
     """
-    rows = logs.filter(F.col("game_date").isNotNull()).select("person_id", "game_id", "game_date", *stat_terms())
-    ranked = with_game_rank(rows)  # 1 is the newest game, so earlier games are in higher blocks
     own = F.floor((F.col("game_rank") - 1) / BLOCK_GAMES)
-    needed = (own > 0) & ((F.col("game_rank") - 1) % BLOCK_GAMES < n - 1)
-    blocks = ranked.withColumn("own_block", own).withColumn("block", F.explode(F.when(needed, F.array(own, own - 1)).otherwise(F.array(own))))
+    needed = (own > 0) & ((F.col("game_rank") - 1) % BLOCK_GAMES < before)
+    return ranked.withColumn("own_block", own).withColumn("block", F.explode(F.when(needed, F.array(own, own - 1)).otherwise(F.array(own))))
+
+
+def player_trends(logs: DataFrame, n: int = LAST_N) -> DataFrame:
+    """At every dated game of every player, the means over that game and the up to n - 1 before it."""
+    rows = logs.filter(F.col("game_date").isNotNull()).select("person_id", "game_id", "game_date", *stat_terms())
+    blocks = _in_blocks(with_game_rank(rows), n - 1)
     recent = Window.partitionBy("person_id", "block").orderBy(F.desc("game_rank")).rowsBetween(1 - n, 0)
     sums = blocks.select(
         "person_id", "game_id", "game_date", "block", "own_block", F.count(F.lit(1)).over(recent).alias("games"), *(F.sum(c).over(recent).alias(c) for c in sum_columns())
@@ -35,6 +40,30 @@ def player_trends(logs: DataFrame, n: int = LAST_N) -> DataFrame:
     return sums.select("person_id", "game_id", "game_date", "games", *(mean_stat(s, f"{s}__sum", f"{s}__n").alias(s) for s in STAT_COLS))
 
 
+def player_stints(logs: DataFrame) -> DataFrame:
+    """Each player's stays at teams, numbered from the oldest, with dates, games and means.
+
+    A stay ends with the first game for another team, not with a season or a long absence. Stays are
+    counted inside blocks of games first, then the counts of a player's earlier blocks are added.
+    """
+    rows = logs.filter(F.col("game_date").isNotNull() & F.col("team_id").isNotNull()).select("person_id", "game_id", "game_date", "team_id", "team_tricode", *stat_terms())
+    oldest_first = Window.partitionBy("person_id", "block").orderBy(F.desc("game_rank"))
+    moved = ~F.col("team_id").eqNullSafe(F.lag("team_id").over(oldest_first))
+    marked = _in_blocks(with_game_rank(rows), 1).withColumn("moved", moved.cast("int")).filter("block = own_block")
+    counted = marked.withColumn("in_block", F.sum("moved").over(oldest_first))
+    earlier = Window.partitionBy("person_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counted.groupBy("person_id", "block").agg(F.sum("moved").alias("stays")).select(
+        "person_id", "block", F.coalesce(F.sum("stays").over(earlier), F.lit(0)).alias("before")
+    )
+    stays = counted.join(blocks, ["person_id", "block"]).withColumn("stint", (F.col("before") + F.col("in_block")).cast("int"))
+    named = F.when(F.col("team_tricode").isNotNull(), F.col("game_rank"))
+    means = stays.groupBy("person_id", "stint", "team_id").agg(
+        F.min_by("team_tricode", named).alias("team_tricode"), F.min("game_date").alias("first_date"), F.max("game_date").alias("last_date"),
+        F.count(F.lit(1)).alias("games"), *(F.sum(c).alias(c) for c in sum_columns()),
+    )
+    return means.select("person_id", "stint", "team_id", "team_tricode", "first_date", "last_date", "games", *stat_means())
+
+
 def _season_total(stat: str) -> tuple[list[Column], Column]:
     """Aggregates over a player's season, and the total made of them."""
     if stat in PERCENT_STATS:

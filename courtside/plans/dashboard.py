@@ -15,7 +15,7 @@ from courtside.functions.columns import (
     season_label as season_label_col,
     search_name as search_name_col,
 )
-from courtside.operators import averages, form, gamelog, matchups, report
+from courtside.operators import averages, form, gamelog, matchups, report, similar
 from courtside.schema import DEFAULT_SINCE
 from courtside.sources.landing import read_game_logs, scan_game_logs as scan, table_path
 
@@ -164,11 +164,21 @@ def player_trends(spark: SparkSession, folder: str, *, n: int = 5) -> DataFrame:
     return form.player_trends(game_logs(spark, folder), n)
 
 
+def player_stints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's stays at teams: when they came and left, and how they played there."""
+    return form.player_stints(game_logs(spark, folder))
+
+
 def league_player_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's season totals of the 20 stats, ranked within the league."""
     return form.league_player_totals(game_logs(spark, folder))
 
 
+def similar_players(spark: SparkSession, folder: str, *, n: int = 10) -> DataFrame:
+    """For every player and season, the n players whose averages were most alike."""
+    return similar.similar_players(averages.player_season_averages(game_logs(spark, folder)), n)
+
+
 def teammate_splits(spark: SparkSession, folder: str) -> DataFrame:
     """How each player does with and without each teammate, per season and team."""
     return form.teammate_splits(game_logs(spark, folder))

@@ -167,3 +167,8 @@ def stat_differences(spark: SparkSession, folder: str) -> DataFrame:
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Wins, losses, points and position of every team, per league and season."""
     return teams.season_standings(team_game_totals(spark, folder), _games(spark, folder))
+
+
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's average winning margin, adjusted for the strength of the opponents it met."""
+    return teams.team_ratings(team_game_totals(spark, folder), _games(spark, folder))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courtside.functions import sizing
-from courtside.operators import averages, form, suggest
-from courtside.schema import GAME_LOG_SCHEMA
+from courtside.operators import averages, form, similar, suggest
+from courtside.schema import GAME_LOG_SCHEMA, STAT_COLS
 from tests.golden import golden_logs, row
 
 
@@ -24,6 +26,44 @@ def test_trends_at_every_game(spark, monkeypatch):
     assert newest.minutes_pg == rows[10, "7"].minutes_pg == 27.0
 
 
+def test_stays_at_teams(spark, monkeypatch):
+    days = [(1, 1), (2, 1), (3, 2), (4, 1), (5, 1), (6, 1), (7, 3)]
+    rows = [row(d, 10 + d, 1, 2, team, 10, "10:00" if d != 5 else None, d, None, team_tricode="OLD" if d == 4 else "NEW" if d == 5 else None) for d, team in days]
+    rows += [row(8, None, 1, 2, 1, 10, "10:00", 1, None), row(9, 12, 1, 2, None, 10, "10:00", 1, None), row(1, 11, 1, 2, 2, 20, None, None, None)]
+    logs = spark.createDataFrame(rows, GAME_LOG_SCHEMA)
+    for block in (1000, 1, 2, 3):  # small blocks cut a player's games apart, also between teams
+        monkeypatch.setattr(form, "BLOCK_GAMES", block)
+        found = sorted((r.person_id, r.stint, r.team_id, r.team_tricode, r.first_date.day, r.last_date.day, r.games, r.minutes_pg, r.points) for r in form.player_stints(logs).collect())
+        assert found == [
+            (10, 1, 1, None, 11, 12, 2, 10.0, 1.5), (10, 2, 2, None, 13, 13, 1, 10.0, 3.0), (10, 3, 1, "NEW", 14, 16, 3, 10.0, 5.0),
+            (10, 4, 3, None, 17, 17, 1, 10.0, 7.0), (20, 1, 2, "BBB", 11, 11, 1, None, None),
+        ]
+
+
+@pytest.mark.parametrize("block", [4000, 7])
+def test_similar_players_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(similar, "BLOCK_PLAYERS", block)
+    monkeypatch.setattr(similar, "STEP", 3)
+    draw = np.random.default_rng(5)
+    values = draw.normal(size=(40, len(STAT_COLS))).round(2)
+    values[:, 3] = 7.0  # the same for everyone
+    values[5:9] = values[4]  # equal players
+    people = [("a", i, *(None if (i, j) == (2, 1) else float(v) for j, v in enumerate(r))) for i, r in enumerate(values)]
+    few = [("b", i, *map(float, r)) for i, r in enumerate(values[:3])] + [("c", 1, *map(float, values[0]))]
+    means = spark.createDataFrame(people + few, "season string, person_id long, " + ", ".join(f"{s} double" for s in STAT_COLS))
+    found = {(r.season, r.person_id, r.place): (r.similar_id, r.distance) for r in similar.similar_players(means).collect()}
+
+    values[2, 1] = np.nan
+    spread = np.nanstd(values, axis=0)
+    scores = np.nan_to_num((values - np.nanmean(values, axis=0)) / np.where(spread > 1e-9, spread, np.inf))
+    for i, own in enumerate(scores):
+        away = np.sqrt(((scores - own) ** 2).sum(axis=1)).round(9)
+        wanted = sorted((d, j) for j, d in enumerate(away) if j != i)[:10]
+        assert [found["a", i, place][0] for place in range(1, 11)] == [j for _, j in wanted]
+        assert [found["a", i, place][1] for place in range(1, 11)] == pytest.approx([d for d, _ in wanted])
+    assert len(found) == 400 + 6
+
+
 def test_league_totals_share_ranks(spark):
     rows = [
         row(1, 20, 1, 2, 1, 1, "10:00", 5, Decimal("0.5"), field_goals_made=1, field_goals_attempted=3),

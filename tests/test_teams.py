@@ -1,10 +1,14 @@
-"""Team totals and standings of landed games, and merging corrections. All games and numbers are made up."""
+"""Team totals, standings and ratings of landed games, and merging corrections. All games and numbers are made up."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
+import numpy as np
+import pandas as pd
+import pytest
+
 from courtside.operators import decode, teams
 from courtside.plans.corrections import merge_corrections
 from courtside.schema import GAME_LOG_SCHEMA
@@ -40,6 +44,32 @@ def test_standings(spark):
     ]
 
 
+def test_ratings(spark):
+    def game(g, home, home_points, away, away_points):
+        return g, [line(g, "1", home, home, away, points=home_points)], [line(g, "2", away, home, away, points=away_points)]
+
+    lines = lines_of(spark, [game("a", 1, 9, 2, 5), game("b", 2, 9, 3, 5), game("c", 5, 7, 4, 1), game("d", 1, 9, 1, 0)])
+    games = games_df(spark, [r for g in "abcd" for r in game_rows(g, "2025-10-22")])
+    found = {r.team_id: r for r in teams.team_ratings(teams.team_game_totals(lines), games).collect()}
+    # 1 beat 2 by 4, 2 beat 3 by 4; 4 and 5 met nobody else, and 1 against itself is no game.
+    assert {t: (r.games, r.margin, round(r.rating, 9)) for t, r in found.items()} == {1: (1, 4.0, 4.0), 2: (2, 0.0, 0.0), 3: (1, -4.0, -4.0), 4: (1, -6.0, -3.0), 5: (1, 6.0, 3.0)}
+    assert all(r.rating == pytest.approx(r.margin + r.schedule) for r in found.values())
+
+
+@pytest.mark.parametrize("links", [1, 60, 900])
+def test_ratings_solve_the_equations(links):
+    """A long chain of teams, then ever more games between random ones, against a dense solution."""
+    draw = np.random.default_rng(links)
+    home, away = np.append(np.arange(0, 99), draw.integers(0, 50, links)), np.append(np.arange(1, 100), draw.integers(50, 100, links))
+    margin = draw.integers(-30, 30, len(home))
+    both = pd.DataFrame({"team_id": np.append(home, away), "opponent_id": np.append(away, home), "games": 1, "margin": np.append(margin, -margin)})
+    pairs = both.groupby(["team_id", "opponent_id"], as_index=False).sum().assign(league_id="x", season_id="y")
+    met = np.zeros((100, 100))
+    np.add.at(met, (both.team_id, both.opponent_id), 1)
+    exact = np.linalg.lstsq(np.diag(met.sum(axis=1)) - met, both.groupby("team_id").margin.sum().to_numpy(float), rcond=None)[0]
+    assert teams.solve_ratings(pairs).rating.to_numpy() == pytest.approx(exact, abs=1e-6)
+
+
 def test_corrections_are_merged_once(spark, scratch):
     games = games_df(spark, game_rows("a", "2025-10-22") + game_rows("b", "2025-10-23"))
     table = SnapshotTable(spark, os.path.join(scratch, "logs"), GAME_LOG_SCHEMA)
