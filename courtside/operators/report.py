@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import home_away_flag
-from courtside.functions.means import stat_means, stat_sums
+from courtside.functions.means import stat_means, stat_sums, sum_columns
 from courtside.operators.gamelog import player_game_log
 from courtside.schema import DEFAULT_SINCE, LAST_N, REPORT_TITLES, STAT_COLS, STAT_LABELS
 
@@ -42,28 +42,26 @@ def label_stats(means: DataFrame) -> DataFrame:
 def dashboard_averages_long(logs: DataFrame, since=DEFAULT_SINCE, n: int = LAST_N) -> DataFrame:
     """The four dashboard views (season, home/away, last n, per opponent) in one long table.
 
-    Every game-log row is fanned out to the views it belongs to and all views are aggregated
-    in a single grouped pass, instead of four separate shuffles.
+    Rows are summed once per player, venue, opponent and whether they are among the last n. These sums,
+    not the rows, are then copied to the views they belong to and added up.
     """
-    log = player_game_log(logs, since).withColumn("home_away", home_away_flag())
+    log = player_game_log(logs, since)
+    parts = log.groupBy("person_id", "opponent_tricode", home_away_flag().alias("home_away"), (F.col("game_rank") <= n).alias("recent")).agg(
+        F.count(F.lit(1)).alias("games"), *stat_sums()
+    )
     views = F.array(
         F.struct(F.lit("season").alias("view"), F.lit("").alias("grp")),
         F.struct(F.lit("home_away").alias("view"), F.col("home_away").alias("grp")),
-        F.when(
-            F.col("game_rank") <= n, F.struct(F.lit("last_5").alias("view"), F.lit("").alias("grp"))
-        ),
+        F.when(F.col("recent"), F.struct(F.lit("last_5").alias("view"), F.lit("").alias("grp"))),
         F.when(
             F.col("opponent_tricode").isNotNull(),
             F.struct(F.lit("opponent").alias("view"), F.col("opponent_tricode").alias("grp")),
         ),
     )
-    fanned = log.select("*", F.explode(F.array_compact(views)).alias("_v")).select(
-        "*", F.col("_v.view").alias("view"), F.col("_v.grp").alias("grp")
-    )
+    counted = ["games", *sum_columns()]
+    fanned = parts.select("person_id", *counted, F.explode(F.array_compact(views)).alias("_v")).select("person_id", "_v.view", "_v.grp", *counted)
     keys = ["person_id", "view", "grp"]
-    means = fanned.groupBy(*keys).agg(F.count(F.lit(1)).alias("games"), *stat_sums()).select(
-        *keys, "games", *stat_means()
-    )
+    means = fanned.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in counted)).select(*keys, "games", *stat_means())
     return stats_long(means, keys + ["games"]).select(
         "person_id", "view", "grp", "stat_order", "stat", "label", "games", "avg"
     )
