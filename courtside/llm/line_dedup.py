@@ -2,8 +2,8 @@
 
 Lines are compared in lower case with other characters than letters and digits read as spaces.
 Equal lines fall together by hash. Nearly equal ones are those with an edit similarity of 0.8. Lines
-are compared if they share three of their six longest words: long words are rare, so unrelated lines
-seldom do, while three changed words in a line of six or more distinct ones always leave three in
+are compared if they share two of their six longest words: long words are rare, so unrelated lines
+seldom do, while four changed words in a line of six or more distinct ones always leave two in
 common. Lines with more changes can be missed, such as those with a slip in every word. Of each
 connected group of lines the first occurrence stays, by document id and place.
 
@@ -25,7 +25,7 @@ from courtside.llm.storage import stored
 MIN_WORDS = 5
 #: Lines are compared if they share SHARED of their WORDS longest words.
 WORDS = 6
-SHARED = 3
+SHARED = 2
 #: Longer texts are first compared in stretches of this many characters.
 STRETCH = 1000
 

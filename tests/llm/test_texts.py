@@ -140,6 +140,21 @@ def test_nearly_equal_lines_are_found(spark):
     assert len(near) > 200 and found <= near and len(found) >= 0.95 * len(near), (len(found), len(near))
 
 
+def test_lines_with_slips_in_half_of_their_words_are_found(spark):
+    """Each slip is one letter changed, added or left out in a word of deliberately misspelt lines."""
+    draw, texts = random.Random(6), []
+    for i in range(300):
+        words = prose(5000 + i, 12, "abcdefghijklmnop").split()
+        texts.append(" ".join(words))
+        for j in draw.sample(range(12), 6):
+            word, at = words[j], draw.randrange(len(words[j]))
+            words[j] = word[:at] + draw.choice(["q", "q" + word[at], "" if len(word) > 1 else "q"]) + word[at + 1 :]
+        texts.append(" ".join(words))
+    near = {i + 1 for i in range(0, 600, 2) if 5 * distance(texts[i], texts[i + 1]) <= max(len(texts[i]), len(texts[i + 1]))}
+    found = {r.doc_id for r in line_dedup.dedup_lines(documents(spark, texts)).filter("n_removed = 1").collect()}
+    assert len(near) > 200 and found <= near and len(found) >= 0.9 * len(near), (len(found), len(near))
+
+
 def test_text_put_in_front_of_a_long_line(spark):
     long = prose(1, 2000)
     texts = [long, f"{prose(2, 30)} {long} {prose(4, 30)}", f"{prose(3, 600)} {long}"]
