@@ -26,8 +26,10 @@ MIN_WORDS = 5
 #: Lines are compared if they share SHARED of their WORDS longest words.
 WORDS = 6
 SHARED = 2
-#: Longer texts are first compared in stretches of this many characters.
-STRETCH = 1000
+#: Hash of a word w that sorts longer words first.
+RANK = "shiftleft(-cast(least(length(w), 127) as bigint), 56) + (xxhash64(w) & 72057594037927935L)"
+#: Texts of more characters are first compared word by word.
+LONG = 300
 
 
 def normal(line: Column) -> Column:
@@ -40,8 +42,26 @@ def row_key(docs: DataFrame) -> Column:
 
 def longest_words(text: str) -> Column:
     """Hashes of a text's WORDS longest distinct words, the longest first, equally long ones by hash."""
-    rank = "shiftleft(-cast(least(length(w), 127) as bigint), 56) + (xxhash64(w) & 72057594037927935L)"
-    return F.expr(f"slice(array_sort(transform(array_distinct(split({text}, ' ')), w -> {rank})), 1, {WORDS})")
+    return F.expr(f"slice(array_sort(transform(array_distinct(split({text}, ' ')), w -> {RANK})), 1, {WORDS})")
+
+
+def places(text: str, words: str) -> Column:
+    """Where a text's longest words begin, by their hashes; no place for those that occur again."""
+    padded = f"concat(' ', {text}, ' ')"
+    at = f"locate(concat(' ', w, ' '), {padded})"
+    once = f"if(locate(concat(' ', w, ' '), {padded}, {at} + 1) = 0, {at}, null)"
+    own = f"filter(array_distinct(split({text}, ' ')), w -> array_contains({words}, {RANK}))"
+    return F.expr(f"transform({own}, w -> named_struct('word', {RANK}, 'at', {once}))")
+
+
+def aligned(a: str, b: str, longer: str) -> Column:
+    """Whether two texts have SHARED longest words at about the same places.
+
+    With an edit distance of at most a fifth of the longer text, what both have in common is shifted by
+    no more than that. Unrelated texts with the same words seldom have them in the same places.
+    """
+    near = f"x.word = y.word and coalesce(5 * abs(x.at - y.at) <= {longer}, true)"
+    return F.expr(f"size(filter({a}, x -> exists({b}, y -> {near}))) >= least({SHARED}, size({a}))")
 
 
 def shared_keys(words: Column) -> Column:
@@ -51,32 +71,37 @@ def shared_keys(words: Column) -> Column:
     return F.when(F.size(words) < SHARED, F.array(F.xxhash64(words))).otherwise(F.array_compact(keys))
 
 
-def edit_similar(a: str, b: str) -> Column:
+def word_letters(text: str) -> Column:
+    """A text with one letter for each word, so that an edit distance counts words."""
+    letters = f"array_join(transform(split({text}, ' '), w -> hex(4096 + pmod(xxhash64(w), 50000))), '')"
+    return F.expr(f"decode(unhex({letters}), 'UTF-16BE')")
+
+
+def edit_similar(a: str, b: str, words_a: str, words_b: str) -> Column:
     """Whether the edit distance is at most a fifth of the longer text.
 
-    The work for whole texts grows with the square of their length. Distances of stretches added up
-    are never too low and take less, so long texts that are similar by their stretches, counted from
-    the start or from the end, are not compared as wholes.
+    The work grows with the square of the length, so long texts are first compared word by word. They
+    are similar if a fifth of the words differ at most, and unlike if more than four fifths do. Only
+    those in between, such as misspelt ones, are compared by letters.
     """
-    longer = f"greatest(length({a}), length({b}))"
+    longer, words = (f"greatest(length({x}), length({y}))" for x, y in ((a, b), (words_a, words_b)))
 
-    def by_stretches(a: str, b: str) -> str:
-        part = "substring({}, cast(i as int) * {} + 1, {})"
-        step = f"levenshtein({part.format(a, STRETCH, STRETCH)}, {part.format(b, STRETCH, STRETCH)}, cast({longer} div 5 as int))"
-        steps = f"transform(sequence(0, ({longer} - 1) div {STRETCH}), i -> {step})"
-        return f"5 * aggregate({steps}, 0L, (t, d) -> t + if(d < 0, {longer}, d)) <= {longer}"
+    def within(a: str, b: str, most: str) -> str:
+        return f"levenshtein({a}, {b}, cast({most} as int)) >= 0"
 
     # Most similar lines differ in little, which takes a fraction of the time to see.
-    whole = f"(levenshtein({a}, {b}, cast({longer} div 25 as int)) >= 0 or levenshtein({a}, {b}, cast({longer} div 5 as int)) >= 0)"
-    in_parts = f"{by_stretches(a, b)} or {by_stretches(f'reverse({a})', f'reverse({b})')}"
-    return F.expr(f"if({longer} > {STRETCH}, {in_parts} or {whole}, {whole})")
+    letters = f"({within(a, b, f'{longer} div 25')} or {within(a, b, f'{longer} div 5')})"
+    by_words = f"{within(words_a, words_b, f'{words} div 5')} or ({within(words_a, words_b, f'4 * {words} div 5')} and {letters})"
+    return F.expr(f"if({longer} > {LONG}, {by_words}, {letters})")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """row and places (an array) of the lines that repeat an earlier one."""
     lines = docs.select(row_key(docs).alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "text"))
-    lines = lines.withColumn("text", normal("text")).filter(F.size(F.split("text", " ")) >= MIN_WORDS)
-    marked = stored(lines.select("row", "doc_id", "place", F.xxhash64("text").alias("line"), F.length("text").alias("size"), longest_words("text").alias("words")), "lines")
+    lines = lines.withColumn("text", normal("text"))
+    size = {"line": F.xxhash64("text"), "size": F.length("text"), "n_words": F.size(F.split("text", " ")), "words": longest_words("text")}
+    # Filtered after writing, as a filter before it would make Spark normalise each line twice.
+    marked = stored(lines.select("row", "doc_id", "place", *(c.alias(name) for name, c in size.items())), "lines").filter(F.col("n_words") >= MIN_WORDS)
 
     at = F.struct("doc_id", "row", "place")
     distinct = stored(marked.groupBy("line").agg(F.min(at).alias("at"), F.max("size").alias("size"), F.first("words").alias("words")), "distinct-lines")
@@ -85,7 +110,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     common = broadcast_if_small(words.groupBy("word").agg(F.count("*").alias("lines")).filter("lines > 1").select("word"))
     shared = words.join(common, "word", "left_semi")
     left = shared.groupBy("line", "size", "n_words").agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]).alias("words"))
-    left = left.filter(F.size("words") >= F.least("n_words", F.lit(SHARED)))
+    left = stored(left.filter(F.size("words") >= F.least("n_words", F.lit(SHARED))), "shared-words")
     keys = left.select(F.explode(shared_keys(F.col("words"))).alias("key"), F.col("line").alias("id"), "size", F.lit(1).alias("need"))
     # Most keys belong to one line only; they are dropped before whole rows are shuffled.
     repeated = broadcast_if_small(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"))
@@ -94,11 +119,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        wanted = broadcast_if_small(distinct.join(ids, "line").select("line", "at.row", "at.place"))
-        texts = docs.select(row_key(docs).alias("row"), "text").join(wanted, "row").select("line", normal(F.expr("split(text, '\n')[place]")).alias("text")).dropDuplicates(["line"])
-        texts = stored(texts, "texts")
-        a, b = (texts.withColumnsRenamed({"line": i, "text": f"text_{i}"}) for i in ("a", "b"))
-        return pairs.join(a, "a").join(b, "b").filter(edit_similar("text_a", "text_b")).select("a", "b")
+        wanted = broadcast_if_small(distinct.join(ids, "line").select("line", "words", "at.row", "at.place"))
+        texts = docs.select(row_key(docs).alias("row"), "text").join(wanted, "row").select("line", "words", normal(F.expr("split(text, '\n')[place]")).alias("text")).dropDuplicates(["line"])
+        texts = stored(texts.select("line", "text", word_letters("text").alias("letters"), places("text", "words").alias("places")), "texts")
+        a, b = (texts.withColumnsRenamed({"line": i} | {c: f"{c}_{i}" for c in ("text", "letters", "places")}) for i in ("a", "b"))
+        likely = aligned("places_a", "places_b", "greatest(length(text_a), length(text_b))")
+        return pairs.join(a, "a").join(b, "b").filter(likely & edit_similar("text_a", "text_b", "letters_a", "letters_b")).select("a", "b")
 
     groups = similar_groups(blocks, verify)
     named = marked.join(groups, F.col("line") == F.col("id"), "left").select("row", "place", at.alias("at"), F.coalesce("component", "line").alias("group"))

@@ -155,6 +155,18 @@ def test_lines_with_slips_in_half_of_their_words_are_found(spark):
     assert len(near) > 200 and found <= near and len(found) >= 0.9 * len(near), (len(found), len(near))
 
 
+def test_long_lines_with_replaced_and_misspelt_words(spark):
+    """The misspelt line is made up: every other word has a wrong first letter."""
+    first, second, third = (prose(i, 200, "abcdefghijklmnop") for i in (31, 32, 33))
+    replaced = " ".join(prose(400 + i, 1) if i % 8 == 0 else w for i, w in enumerate(first.split()))
+    misspelt = " ".join("q" + w[1:] if i % 2 else w for i, w in enumerate(second.split()))
+    other_end = third[:400] + prose(34, 130, "abcdefghijklmnop")
+    texts = [first, replaced, second, misspelt, third, other_end]
+    assert [5 * distance(a, b) <= max(len(a), len(b)) for a, b in zip(texts[::2], texts[1::2], strict=True)] == [True, True, False]
+    found = {r.doc_id: r.n_removed for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert found == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0, 5: 0}
+
+
 def test_text_put_in_front_of_a_long_line(spark):
     long = prose(1, 2000)
     texts = [long, f"{prose(2, 30)} {long} {prose(4, 30)}", f"{prose(3, 600)} {long}"]
