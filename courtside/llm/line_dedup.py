@@ -26,9 +26,7 @@ MIN_WORDS = 5
 #: Lines are compared if they share SHARED of their WORDS longest words.
 WORDS = 6
 SHARED = 2
-#: Hash of a word w that sorts longer words first.
-RANK = "shiftleft(-cast(least(length(w), 127) as bigint), 56) + (xxhash64(w) & 72057594037927935L)"
-#: Texts of more characters are first compared word by word.
+#: Texts of more characters than this are first compared word by word.
 LONG = 300
 
 
@@ -42,26 +40,8 @@ def row_key(docs: DataFrame) -> Column:
 
 def longest_words(text: str) -> Column:
     """Hashes of a text's WORDS longest distinct words, the longest first, equally long ones by hash."""
-    return F.expr(f"slice(array_sort(transform(array_distinct(split({text}, ' ')), w -> {RANK})), 1, {WORDS})")
-
-
-def places(text: str, words: str) -> Column:
-    """Where a text's longest words begin, by their hashes; no place for those that occur again."""
-    padded = f"concat(' ', {text}, ' ')"
-    at = f"locate(concat(' ', w, ' '), {padded})"
-    once = f"if(locate(concat(' ', w, ' '), {padded}, {at} + 1) = 0, {at}, null)"
-    own = f"filter(array_distinct(split({text}, ' ')), w -> array_contains({words}, {RANK}))"
-    return F.expr(f"transform({own}, w -> named_struct('word', {RANK}, 'at', {once}))")
-
-
-def aligned(a: str, b: str, longer: str) -> Column:
-    """Whether two texts have SHARED longest words at about the same places.
-
-    With an edit distance of at most a fifth of the longer text, what both have in common is shifted by
-    no more than that. Unrelated texts with the same words seldom have them in the same places.
-    """
-    near = f"x.word = y.word and coalesce(5 * abs(x.at - y.at) <= {longer}, true)"
-    return F.expr(f"size(filter({a}, x -> exists({b}, y -> {near}))) >= least({SHARED}, size({a}))")
+    rank = "shiftleft(-cast(least(length(w), 127) as bigint), 56) + (xxhash64(w) & 72057594037927935L)"
+    return F.expr(f"slice(array_sort(transform(array_distinct(split({text}, ' ')), w -> {rank})), 1, {WORDS})")
 
 
 def shared_keys(words: Column) -> Column:
@@ -119,12 +99,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        wanted = broadcast_if_small(distinct.join(ids, "line").select("line", "words", "at.row", "at.place"))
-        texts = docs.select(row_key(docs).alias("row"), "text").join(wanted, "row").select("line", "words", normal(F.expr("split(text, '\n')[place]")).alias("text")).dropDuplicates(["line"])
-        texts = stored(texts.select("line", "text", word_letters("text").alias("letters"), places("text", "words").alias("places")), "texts")
-        a, b = (texts.withColumnsRenamed({"line": i} | {c: f"{c}_{i}" for c in ("text", "letters", "places")}) for i in ("a", "b"))
-        likely = aligned("places_a", "places_b", "greatest(length(text_a), length(text_b))")
-        return pairs.join(a, "a").join(b, "b").filter(likely & edit_similar("text_a", "text_b", "letters_a", "letters_b")).select("a", "b")
+        wanted = broadcast_if_small(distinct.join(ids, "line").select("line", "at.row", "at.place"))
+        texts = docs.select(row_key(docs).alias("row"), "text").join(wanted, "row").select("line", normal(F.expr("split(text, '\n')[place]")).alias("text")).dropDuplicates(["line"])
+        letters = F.when(F.length("text") * 5 > LONG * 4, word_letters("text"))
+        texts = stored(texts.withColumn("letters", letters), "texts")
+        a, b = (texts.withColumnsRenamed({"line": i, "text": f"text_{i}", "letters": f"letters_{i}"}) for i in ("a", "b"))
+        return pairs.join(a, "a").join(b, "b").filter(edit_similar("text_a", "text_b", "letters_a", "letters_b")).select("a", "b")
 
     groups = similar_groups(blocks, verify)
     named = marked.join(groups, F.col("line") == F.col("id"), "left").select("row", "place", at.alias("at"), F.coalesce("component", "line").alias("group"))
