@@ -4,7 +4,8 @@ Lines are compared in lower case with other characters than letters and digits r
 Equal lines fall together by hash. Nearly equal ones are those with an edit similarity of 0.8. Lines
 are compared if they share two of their six longest words: long words are rare, so unrelated lines
 seldom do, while four changed words in a line of six or more distinct ones always leave two in
-common. Lines with more changes can be missed, such as those with a slip in every word. Of each
+common. Lines with more changes can be missed, such as those with a slip in every word. Lines over
+300 characters are also taken as nearly equal if at most a fifth of their words differ. Of each
 connected group of lines the first occurrence stays, by document id and place.
 
 All steps are DataFrame operations. Lines of fewer than five words always stay. A null text stays
