@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import not_blank
 from courtside.functions.sizing import broadcast_if_small
-from courtside.operators.search import player_label_table, search_candidates
+from courtside.operators.search import answered_texts, player_label_table
 from courtside.session import checkpoint_root
 
 PREFIX = 10
@@ -81,7 +81,7 @@ def suggest_players(logs: DataFrame, searches: DataFrame) -> DataFrame:
     Repeated texts are answered once.
     """
     checkpoint_root(logs.sparkSession)
-    found = broadcast_if_small(search_candidates(logs, searches).select("search_text").distinct())
+    found = broadcast_if_small(answered_texts(logs, searches))
     lost = searches.filter(not_blank("search_text")).select("search_id", "search_text").join(found, "search_text", "left_anti")
     texts = folded(lost.select("search_text").distinct(), "search_text").filter("folded != ''").checkpoint()
     names = player_names(logs).checkpoint()
