@@ -13,9 +13,11 @@ from courtside.schema import STAT_COLS
 from courtside.session import checkpoint_root
 
 #: Players of a season that one task compares with as many others.
-BLOCK_PLAYERS = 4000
+BLOCK_PLAYERS = 20_000
 #: Players compared at a time inside a task.
-STEP = 64
+STEP = 256
+#: Others of which only the nearest is looked at to bound the distance of the n nearest.
+GROUP = 16
 
 
 def standard_scores(means: DataFrame) -> DataFrame:
@@ -41,20 +43,35 @@ def _nearest(n: int):
 
 
 def _steps(asking: pd.DataFrame, others: pd.DataFrame, n: int) -> Iterator[pd.DataFrame]:
-    ids, columns = others["person_id"].to_numpy(), np.stack(others["scores"].to_list()).T
+    """Matrix products give all distances nearly; those that can be among the n nearest are then computed exactly."""
+    ids, scores = others["person_id"].to_numpy(), np.stack(others["scores"].to_list())
+    near, norms = scores.astype(np.float32).T, (scores**2).sum(axis=1)
     for at in range(0, len(asking), STEP):
         part = asking.iloc[at : at + STEP]
-        people = part["person_id"].to_numpy()
-        squares = np.zeros((len(part), len(ids)))
-        for own, other in zip(np.stack(part["scores"].to_list()).T, columns):
-            squares += (own[:, None] - other) ** 2
-        squares[people[:, None] == ids] = np.inf
-        best = np.argsort(squares, axis=1, kind="stable")[:, :n]
-        found = pd.DataFrame({
-            "season": part["season"].iloc[0], "person_id": np.repeat(people, best.shape[1]), "similar_id": ids[best].ravel(),
-            "distance": np.sqrt(np.take_along_axis(squares, best, axis=1)).ravel(),
-        })
-        yield found[np.isfinite(found["distance"])]
+        people, own = part["person_id"].to_numpy(), np.stack(part["scores"].to_list())
+        squares = (-2 * own).astype(np.float32) @ near
+        squares += norms.astype(np.float32)
+        most = _bound(squares, n + 1)
+        # More than single precision can be wrong by.
+        most += 1e-5 * ((own**2).sum(axis=1) + norms.max())
+        row, column = np.nonzero(squares <= most[:, None])
+        other = people[row] != ids[column]
+        row, column = row[other], column[other]
+        exact = np.zeros(len(row))
+        for mine, theirs in zip(own.T, scores.T):
+            exact += (mine[row] - theirs[column]) ** 2
+        order = np.lexsort((column, exact, row))
+        row, column, exact = row[order], column[order], exact[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < n
+        yield pd.DataFrame({"season": part["season"].iloc[0], "person_id": people[row[best]], "similar_id": ids[column[best]], "distance": np.sqrt(exact[best])})
+
+
+def _bound(values: np.ndarray, n: int) -> np.ndarray:
+    """For each row a number that at least n of its values do not exceed, and few more."""
+    width = values.shape[1] // GROUP
+    if width > n:
+        values = values[:, : width * GROUP].reshape(len(values), GROUP, width).min(axis=1)
+    return np.partition(values, min(n, values.shape[1]) - 1, axis=1)[:, min(n, values.shape[1]) - 1].astype(float)
 
 
 def similar_players(means: DataFrame, n: int = 10) -> DataFrame:

@@ -64,6 +64,14 @@ def test_similar_players_equal_brute_force(spark, monkeypatch, block):
     assert len(found) == 400 + 6
 
 
+def test_few_others_are_compared_exactly():
+    values = np.random.default_rng(3).normal(size=(5, 4000)).astype(np.float32)
+    bound = similar._bound(values, 11)
+    at_most = (values <= bound[:, None]).sum(axis=1)
+    assert (at_most >= 11).all() and (at_most < 100).all()
+    assert (similar._bound(values[:, :4], 11) == values[:, :4].max(axis=1)).all()
+
+
 def test_league_totals_share_ranks(spark):
     rows = [
         row(1, 20, 1, 2, 1, 1, "10:00", 5, Decimal("0.5"), field_goals_made=1, field_goals_attempted=3),
