@@ -106,7 +106,8 @@ def teammate_splits(logs: DataFrame) -> DataFrame:
     """Each player's games and means with and without each teammate, per season and team.
 
     Only rows with playing time count. Games with a teammate are summed per pair of players who met in a
-    game. Games without are the player's total less that, so they need no join.
+    game. Games without are the player's total less that, so they need no join. The pairs are many
+    more than the rows, so the rows are dealt out by player with their teammates, and pairs are summed where they are formed.
     """
     terms = {"minutes": minutes_seconds("minutes"), **{name: F.col(c).cast("bigint") for name, c in SPLIT_STATS.items() if name != "minutes"}}
     rows = logs.filter(F.col("game_date").isNotNull() & F.col("team_id").isNotNull()).select(
@@ -117,8 +118,9 @@ def teammate_splits(logs: DataFrame) -> DataFrame:
     counted = ["games", *(c for name in terms for c in (name, f"{name}_n"))]
 
     totals = rows.groupBy(*player).agg(*sums)
-    mates = rows.select("game_id", "team_id", F.col("person_id").alias("teammate_id")).distinct()
-    together = rows.join(mates, ["game_id", "team_id"]).filter("person_id != teammate_id").groupBy(*player, "teammate_id").agg(*sums)
+    games = rows.groupBy("team_id", "game_id").agg(F.collect_list(F.struct("season", "person_id", *terms)).alias("lines"), F.collect_set("person_id").alias("mates"))
+    met = games.select("team_id", "mates", F.inline("lines")).repartition(*player).withColumn("teammate_id", F.explode("mates"))
+    together = met.filter("person_id != teammate_id").groupBy(*player, "teammate_id").agg(*sums)
     together = together.withColumnsRenamed({c: f"with_{c}" for c in counted})
     pairs = totals.join(totals.select("season", "team_id", F.col("person_id").alias("teammate_id")), ["season", "team_id"]).filter("person_id != teammate_id")
     both = pairs.join(together, [*player, "teammate_id"], "left").select(

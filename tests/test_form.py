@@ -100,6 +100,14 @@ def test_splits_have_every_pair_of_a_team(spark):
     }
 
 
+def test_splits_sum_pairs_where_they_are_formed(spark):
+    plan = form.teammate_splits(golden_logs(spark))._jdf.queryExecution().executedPlan().toString()
+    formed = [line for line in plan.splitlines() if "explode(mates" in line]
+    assert formed
+    above = plan[: plan.index(formed[0])].splitlines()[-3:]
+    assert any("HashAggregate" in line for line in above) and not any("Exchange" in line for line in above)
+
+
 def test_common_keys_join_like_others(spark):
     rows = spark.createDataFrame([(k, i) for i, k in enumerate("aaaabbc")] + [(None, 9)], "k string, i int")
     lookup = spark.createDataFrame([("a", 4, "x"), ("b", 2, "y"), ("d", 0, "z")], "k string, n int, v string")
