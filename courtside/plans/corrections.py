@@ -23,6 +23,8 @@ from courtside.streaming.available import decide, listed_dates
 
 #: Most rows of a batch (about 300 bytes each) that are broadcast to the stored rows.
 BROADCAST_ROWS = 100_000
+#: Games are told apart by as many hash values, so their broadcast list has a bound.
+GAME_HASHES = 1 << 22
 
 
 @dataclasses.dataclass
@@ -36,11 +38,8 @@ class MergeResult:
     version: int | None
 
 
-def merge_rows(stored: DataFrame, batch: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
-    """The stored rows with the batch merged in, and `outcome`: added, corrected or unchanged.
-
-    `batch` has one row for each key. A corrected row gets `loaded_at` as its created_at.
-    """
+def _merge_games(stored: DataFrame, batch: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+    """merge_rows() by a join of all rows."""
     values = [c for c in GAME_LOG_COLUMNS if c not in (*GAME_LOG_KEY, "created_at")]
     newest = broadcast_if_small(batch.select(*GAME_LOG_KEY, F.struct(*values).alias("new")), BROADCAST_ROWS)
     differs = reduce(lambda a, b: a | b, (F.col(f"new.{c}").isNotNull() & ~F.col(f"new.{c}").eqNullSafe(F.col(c)) for c in values))
@@ -53,6 +52,23 @@ def merge_rows(stored: DataFrame, batch: DataFrame, loaded_at: _dt.datetime) ->
     return kept.unionByName(added.withColumn("outcome", F.lit("added")))
 
 
+def merge_rows(stored: DataFrame, batch: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+    """The stored rows with the batch merged in, and `outcome`: added, corrected or unchanged.
+
+    `batch` has one row for each key. A corrected row gets `loaded_at` as its created_at.
+
+    Only games that are both stored and in the batch are joined, and sorted by date in each partition.
+    All other rows pass in their own order, without a shuffle.
+    """
+    game = F.pmod(F.xxhash64("game_id"), F.lit(GAME_HASHES)).alias("game")
+    both = broadcast_if_small(stored.select(game).distinct().join(batch.select(game).distinct(), "game", "left_semi"), GAME_HASHES)
+    (old, old_shared), (new, new_shared) = (
+        [rows.withColumn("game", game).join(both, "game", how).drop("game") for how in ("left_anti", "left_semi")] for rows in (stored, batch)
+    )
+    apart = old.withColumn("outcome", F.lit("unchanged")).unionByName(new.withColumn("outcome", F.lit("added")))
+    return apart.unionByName(_merge_games(old_shared, new_shared, loaded_at).sortWithinPartitions("game_date", "game_id"))
+
+
 def merge_corrections(games: DataFrame, payloads: DataFrame, table: SnapshotTable, loaded_at: _dt.datetime, league: str = MAIN_LEAGUE) -> MergeResult:
     """Merge all landed games of the league into `table`. Readers see the old or the new version.
 
@@ -65,7 +81,7 @@ def merge_corrections(games: DataFrame, payloads: DataFrame, table: SnapshotTabl
     seen = Observation("merge")
     outcomes = ("added", "corrected", "unchanged")
     merged = merge_rows(table.read(), landed.filter(fits), loaded_at)
-    path = table.write_batch(merged.observe(seen, *(F.count_if(F.col("outcome") == o).alias(o) for o in outcomes)), ("game_date", "game_id"))
+    path = table.write_batch(merged.observe(seen, *(F.count_if(F.col("outcome") == o).alias(o) for o in outcomes)))
     counts = [seen.get.get(o) or 0 for o in outcomes]
     version = None
     if counts[0] or counts[1]:

@@ -89,10 +89,11 @@ def decide(landed: DataFrame, listed: DataFrame, loaded_at) -> tuple[DataFrame,
     rejects = unlisted.select("game_id", F.lit("unlisted").alias("reason"), "first_landed_at").unionByName(corrupt)
 
     lines = dec.valid_game_rows(dec.valid_player_rows(decoded.filter(F.col("side").isNotNull()))).drop("parsed", "first_landed_at")
-    lines = lines.join(_payload_order(lines, newest), "requested_game_id", "left")
+    lines = lines.join(broadcast_if_small(_payload_order(lines, newest)), "requested_game_id", "left")
     order = F.struct("landed_at", F.coalesce("payload_order", F.lit(0)), -F.col("place"))
     line = F.struct(*(c for c in lines.columns if c not in (*GAME_LOG_KEY, "landed_at", "place", "requested_game_id", "side", "payload_order")))
-    keys = lines.groupBy(*GAME_LOG_KEY).agg(F.max_by(line, order).alias("line"), (F.min(F.xxhash64(line)) != F.max(F.xxhash64(line))).alias("differ"))
+    # One shuffle by game serves both the keys and the join with the dates.
+    keys = lines.repartition("game_id").groupBy(*GAME_LOG_KEY).agg(F.max_by(line, order).alias("line"), (F.min(F.xxhash64(line)) != F.max(F.xxhash64(line))).alias("differ"))
     dated = dec.attach_game_date(keys.select(*GAME_LOG_KEY, "line.*"), listed.select("game_id", "game_date"))
     return dec.to_game_logs(dated, loaded_at), rejects, keys.filter("differ").select(*GAME_LOG_KEY)
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from courtside.operators import decode, teams
+from courtside.plans import corrections
 from courtside.plans.corrections import merge_corrections
 from courtside.schema import GAME_LOG_SCHEMA
 from courtside.sources.table import SnapshotTable
@@ -89,3 +90,23 @@ def test_corrections_are_merged_once(spark, scratch):
     version = table.version()
     done = merge_corrections(games, payloads, table, DAY2 + dt.timedelta(days=1))
     assert (done.added, done.corrected, done.unchanged, done.version) == (0, 0, 3, None) and table.version() == version
+
+
+def test_a_large_batch_does_not_move_the_rows_of_other_games(spark, monkeypatch):
+    """Neither side is broadcast, so a join of all stored rows would deal them out anew."""
+    monkeypatch.setattr(corrections, "BROADCAST_ROWS", 0)
+
+    def logs(keys, points):
+        rows = [{"game_id": g, "person_id": p, "points": points} for g, p in keys]
+        return spark.createDataFrame([tuple(r.get(c) for c in GAME_LOG_SCHEMA.names) for r in rows], GAME_LOG_SCHEMA)
+
+    keys = [(f"{g:03d}", p) for g in range(60) for p in (2, 1, 1)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = corrections.merge_rows(logs(keys, 5).coalesce(1), logs([("007", 1), ("007", 3), ("new", 1)], 6), DAY1).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [(r.game_id, r.person_id) for r in merged if r.game_id not in ("007", "new")] == [k for k in keys if k[0] != "007"]
+    rest = [(r.game_id, r.person_id, r.points, r.outcome) for r in merged if r.game_id in ("007", "new")]
+    assert sorted(rest) == [("007", 1, 6, "corrected"), ("007", 1, 6, "corrected"), ("007", 2, 5, "unchanged"), ("007", 3, 6, "added"), ("new", 1, 6, "added")]
