@@ -263,6 +263,23 @@ def test_language_model_scores(spark):
     assert all(rows[i].score > rows[i].base_score for i in range(100, 120))
 
 
+def test_tokens_of_joined_texts_and_their_gradients():
+    """Texts are split together, and gradients are added for many rows at once; both as one by one."""
+    texts = [t.encode() if t else None for t in ["a b", "B", *ODD, prose(1, 60_000), " end "]]
+    words, suffixes, sizes = language_model.tokens(texts)
+    alone = [language_model.tokens([t]) for t in texts]
+    assert sizes.tolist() == [len((t or b"").split()) + 1 for t in texts]
+    assert (words == np.concatenate([w for w, _, _ in alone])).all() and (suffixes == np.concatenate([s for _, s, _ in alone])).all()
+    assert all((w[:-1] == word_hashes(t, lower=True)).all() and w[-1] == language_model.END for t, (w, _, _) in zip(texts, alone, strict=True))
+
+    draw = np.random.default_rng(2)
+    rows, values = np.minimum(draw.zipf(1.3, (900, 3)), 500), draw.normal(size=(900, 4)).astype(np.float32)
+    numbers, sums = language_model.sums_by_row(values, rows)
+    expected = np.zeros((501, 4))
+    np.add.at(expected, rows.ravel(), np.repeat(values, 3, axis=0))
+    assert numbers.tolist() == np.unique(rows).tolist() and np.abs(sums - expected[numbers]).max() < 1e-3
+
+
 def test_calibration_rises():
     fitted = Calibration(np.array([3.0, 1, 2, 2, 5, 4]), np.array([1, 0, 1, 0, 1, 0]))
     values = fitted(np.array([0.0, 1, 2, 3, 4, 5, 9]))
