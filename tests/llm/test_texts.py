@@ -155,6 +155,28 @@ def test_lines_with_slips_in_half_of_their_words_are_found(spark):
     assert len(near) > 200 and found <= near and len(found) >= 0.9 * len(near), (len(found), len(near))
 
 
+def test_lines_with_the_same_words_in_other_places_are_not_compared(spark, monkeypatch):
+    compared, groups = [], line_dedup.similar_groups
+
+    def counted(blocks, verify, **options):
+        def count(pairs):
+            compared.append(pairs.count())
+            return verify(pairs)
+
+        return groups(blocks, count, **options)
+
+    monkeypatch.setattr(line_dedup, "similar_groups", counted)
+    lines = []
+    for i in range(4):
+        words = prose(7000 + i, 30, "abcdefghijklmnop").split()
+        words[8 * i] = "extraordinarily incomprehensible"
+        lines.append(" ".join(words))
+    assert line_dedup.dedup_lines(documents(spark, lines)).filter("n_removed > 0").count() == 0
+    assert sum(compared) == 0
+    assert line_dedup.dedup_lines(documents(spark, [*lines, lines[2] + " end"])).filter("n_removed > 0").count() == 1
+    assert sum(compared) == 1
+
+
 def test_long_lines_with_replaced_and_misspelt_words(spark):
     """The misspelt line is made up: every other word has a wrong first letter."""
     first, second, third = (prose(i, 200, "abcdefghijklmnop") for i in (31, 32, 33))
